@@ -86,14 +86,16 @@ def parse_visit_fields(visits: DataFrame) -> DataFrame:
 
 
 def survey_visits(events: DataFrame, occurrences: DataFrame, aliases: DataFrame,
-                  habitats: DataFrame, records: DataFrame | None = None) -> DataFrame:
+                  habitats: DataFrame, records: DataFrame | None = None,
+                  visits: DataFrame | None = None) -> DataFrame:
     """Survey rows plus ``lineNumber`` and ``num_observer`` for later steps.
 
     ``events`` and ``occurrences`` are loaded delivered rows; the current
-    versions are taken here.  Pass ``records`` to reuse current records that
-    were already computed.
+    versions are taken here.  Pass ``records`` or ``visits`` to reuse current
+    versions that were already computed.
     """
-    visits = current_visits(events).select(
+    current = visits if visits is not None else current_visits(events)
+    visits = current.select(
         "eventID", "lineNumber", "locationID", "eventDate", "samplingEffort",
         "sampleSizeValue", "sampleSizeUnit")
     recs = records if records is not None else current_records(occurrences)

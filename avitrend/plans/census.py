@@ -66,7 +66,8 @@ class Census:
     def survey(self) -> DataFrame:
         """Survey rows with lineNumber and num_observer kept."""
         return survey.survey_visits(self.events, self.occurrences, self.aliases,
-                                    self.habitats, records=self.records)
+                                    self.habitats, records=self.records,
+                                    visits=self.visits)
 
     @cached_property
     def area_survey(self) -> DataFrame:
