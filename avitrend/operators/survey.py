@@ -102,7 +102,17 @@ def survey_visits(events: DataFrame, occurrences: DataFrame, aliases: DataFrame,
     enriched = parse_visit_fields(
         attach_habitat(attach_observers(visits, recs), habitats))
     pooled = pool_sites(enriched, aliases)
-    return pooled.select(
+    return survey_projection(pooled, ["lineNumber", "num_observer"])
+
+
+def survey_projection(visits: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Select the survey columns from enriched, pooled visits.
+
+    ``visits`` carries the delivered visit fields plus ``num_observer``,
+    ``targetHabitatScope``, the parsed date and effort and ``sampleAreaID``;
+    ``extra`` columns are kept after the survey columns.
+    """
+    return visits.select(
         "eventID",
         "sampleAreaID",
         F.col("locationID").alias("verbatimSiteNames"),
@@ -119,8 +129,7 @@ def survey_visits(events: DataFrame, occurrences: DataFrame, aliases: DataFrame,
         F.lit(EFFORT_UNIT).alias("samplingEffortUnit"),
         "targetHabitatScope",
         F.lit(None).cast("string").alias("excludedHabitatScope"),
-        "lineNumber",
-        "num_observer",
+        *(extra or []),
     )
 
 

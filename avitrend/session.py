@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,15 +42,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep streaming progress write below this folder,
     which on a cluster must be shared storage that survives executor loss.
-    Raises when the setting is absent, because a machine-local fallback would
+    When the setting is absent a local-mode session gets a fresh temporary
+    folder; any other session raises, because a machine-local fallback would
     silently break on a cluster.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; point it at shared storage")
+        root = tempfile.mkdtemp(prefix="avitrend-")
+        spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
