@@ -23,7 +23,7 @@ is built from one piece per visit; its size is inherent to the output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from avitrend.constants import (
@@ -51,17 +51,23 @@ def visit_records(survey: DataFrame, records: DataFrame) -> DataFrame:
     Records naming no current visit are dropped; a visit without records
     keeps one pair whose record columns are null.
     """
+    label = [c for c in ("siteLabel",) if c in survey.columns]
     v = survey.select("eventID", F.col("lineNumber").alias("visitLine"), "year",
-                      "month", "sampleAreaID")
+                      "month", "sampleAreaID", *label)
     r = records.select("eventID", F.col("lineNumber").alias("recordLine"),
                        "occurrenceID", "individualCount", "scientificName",
                        "vernacularName")
     return v.join(r, "eventID", "left")
 
 
+def _label_key(df: DataFrame) -> list[str]:
+    return ["siteLabel"] if "siteLabel" in df.columns else []
+
+
 def visit_taxon_totals(pairs: DataFrame) -> DataFrame:
     """One row per (visit, trend group) with pair count, sum and null flag."""
-    return pairs.groupBy("eventID", "visitLine", "month", *GROUP_KEYS).agg(
+    return pairs.groupBy("eventID", "visitLine", "month", *GROUP_KEYS,
+                         *_label_key(pairs)).agg(
         F.count(F.lit(1)).alias("pairs"),
         F.sum("individualCount").alias("total"),
         F.count("individualCount").alias("counted"),
@@ -86,7 +92,8 @@ def group_trend(per_visit: DataFrame, with_lineage: bool = True,
             F.struct(F.col("visitLine"), _lineage_piece().alias("piece")))).alias("_pieces"))
     if with_months:
         aggs.append(F.size(F.collect_set("month")).cast("bigint").alias("numOfMonth"))
-    grouped = per_visit.groupBy(*GROUP_KEYS).agg(*aggs)
+    # The site label depends only on (year, area), so it never splits a group.
+    grouped = per_visit.groupBy(*GROUP_KEYS, *_label_key(per_visit)).agg(*aggs)
     value = F.when(F.col("_counted") == F.col("_pairs"),
                    F.col("_total").cast("double") / F.col("yearSurveyCount").cast("double"))
     grouped = grouped.withColumn("trendIndexValue", value)
@@ -138,6 +145,28 @@ def site_labels(area_years: DataFrame, rules: DataFrame) -> DataFrame:
                     F.coalesce("_label", "sampleAreaID").alias("verbatimSiteNames")))
 
 
+def label_visits(visits: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``siteLabel``: the historical site label of each visit's area-year.
+
+    The rules are a lookup of a few rows joined by area with a year-range
+    condition; where rules overlap, a window over the visit (already
+    partitioned by eventID from de-duplication, so no new shuffle) keeps the
+    highest ``ruleOrder``.  Visits no rule covers keep their area code.
+    """
+    r = rules.select(F.col("sampleAreaID").alias("_ruleArea"), "fromYear", "toYear",
+                     F.col("ruleOrder").alias("_ruleOrder"),
+                     F.col("verbatimSiteNames").alias("_label"))
+    cond = ((F.col("sampleAreaID") == F.col("_ruleArea"))
+            & (F.col("year") >= F.col("fromYear"))
+            & (F.col("toYear").isNull() | (F.col("year") <= F.col("toYear"))))
+    w = Window.partitionBy("eventID").orderBy(F.col("_ruleOrder").desc_nulls_last())
+    return (visits.join(r, cond, "left")
+            .withColumn("_ruleRank", F.row_number().over(w))
+            .where(F.col("_ruleRank") == 1)
+            .withColumn("siteLabel", F.coalesce("_label", "sampleAreaID"))
+            .drop("_ruleArea", "fromYear", "toYear", "_ruleOrder", "_label", "_ruleRank"))
+
+
 def apply_site_history(trend: DataFrame, rules: DataFrame) -> DataFrame:
     """Overwrite ``verbatimSiteNames`` with the historical label of each row.
 
@@ -176,10 +205,12 @@ def trend_metadata(grouped: DataFrame, project_name: str) -> DataFrame:
 def trend_table(survey: DataFrame, records: DataFrame, rules: DataFrame | None,
                 project_name: str) -> DataFrame:
     """The full trend table; ``rules=None`` keeps the area code as site label."""
+    if rules is not None:
+        survey = label_visits(survey, rules)
     grouped = group_trend(visit_taxon_totals(visit_records(survey, records)))
     trend = trend_metadata(grouped, project_name)
     if rules is not None:
-        trend = apply_site_history(trend, rules)
+        trend = trend.withColumn("verbatimSiteNames", F.col("siteLabel"))
     return trend.select(*TREND_COLUMNS)
 
 
