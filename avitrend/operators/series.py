@@ -171,10 +171,13 @@ def panel_axes(trend: DataFrame, taxa: Iterable[str] | None = None) -> DataFrame
     return year_spine(names.crossJoin(areas), trend)
 
 
-def trend_panel(trend: DataFrame, taxa: Iterable[str] | None = None,
-                min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
-    """Filled, rebased series of each taxon in every area; thin series are 0."""
-    axes = panel_axes(trend, taxa)
+def panel_rows(axes: DataFrame, trend: DataFrame,
+               min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
+    """Panel rows for the (area, name, year) rows of ``axes``.
+
+    Eligible series take their trend values (0 where a year is missing) and
+    are rebased; thin series are zeros with null descriptive columns.
+    """
     stats = series_stats(trend)
     with_stats = axes.join(stats, _null_safe_keys(axes, stats, SERIES_KEYS), "left").select(
         axes["sampleAreaID"], axes["vernacularName"], axes["year"],
@@ -196,14 +199,31 @@ def trend_panel(trend: DataFrame, taxa: Iterable[str] | None = None,
     )
 
 
+def trend_panel(trend: DataFrame, taxa: Iterable[str] | None = None,
+                min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
+    """Filled, rebased series of each taxon in every area; thin series are 0."""
+    return panel_rows(panel_axes(trend, taxa), trend, min_records)
+
+
+def series_rows(trend: DataFrame, keys: DataFrame,
+                min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
+    """Filled, rebased rows of the eligible series listed in ``keys``.
+
+    ``keys`` holds (sampleAreaID, vernacularName) pairs; only those series
+    are expanded over the years, so one chart never builds the whole panel.
+    """
+    eligible = series_stats(trend).where(F.col("N") >= min_records).select(*SERIES_KEYS)
+    wanted = keys.select(*SERIES_KEYS).join(
+        eligible, _null_safe_keys(keys, eligible, SERIES_KEYS), "left_semi")
+    return panel_rows(year_spine(wanted, trend), trend, min_records)
+
+
 def series_trend(trend: DataFrame, taxon: str, area: str,
                  min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """One filled, rebased series; no rows when the series is too thin."""
-    panel = trend_panel(trend, [taxon], min_records)
-    stats = series_stats(trend).where(
-        (F.col("vernacularName") == taxon) & (F.col("sampleAreaID") == area)
-        & (F.col("N") >= min_records)).select("sampleAreaID")
-    return panel.where(F.col("sampleAreaID") == area).join(stats, "sampleAreaID", "left_semi")
+    keys = trend.sparkSession.createDataFrame(
+        [(area, taxon)], "sampleAreaID string, vernacularName string")
+    return series_rows(trend, keys, min_records)
 
 
 def placeholder_series(trend: DataFrame, min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:

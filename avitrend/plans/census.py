@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from avitrend.constants import DEFAULT_PROJECT_NAME
 from avitrend.operators import revisions, survey, trend
+from avitrend.session import materialize
 from avitrend.sources import tables
 
 
@@ -82,3 +83,15 @@ class Census:
     def trend(self, with_history: bool = True) -> DataFrame:
         rules = self.history if with_history else None
         return trend.trend_table(self.area_survey, self.records, rules, self.project_name)
+
+    def stored_trend(self, with_history: bool = False) -> DataFrame:
+        """The trend table written once to the checkpoint folder and read back.
+
+        Series and panel jobs read the trend table several times (counts,
+        baselines, axes, values); reading it from files keeps the raw-table
+        shuffles to one run.
+        """
+        key = f"_stored_trend_{with_history}"
+        if key not in self.__dict__:
+            self.__dict__[key] = materialize(self.trend(with_history), "trend")
+        return self.__dict__[key]

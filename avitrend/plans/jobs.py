@@ -280,61 +280,61 @@ def approx_index_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_year_spine(spark: SparkSession, data_dir: str,
                       min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """Eligible series x years of the trend table."""
-    return series.series_year_spine(Census(spark, data_dir).trend(False), min_records)
+    return series.series_year_spine(Census(spark, data_dir).stored_trend(), min_records)
 
 
 def series_gap_fill(spark: SparkSession, data_dir: str,
                     min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """Eligible series with missing years filled with zero."""
-    return series.series_gap_fill(Census(spark, data_dir).trend(False), min_records)
+    return series.series_gap_fill(Census(spark, data_dir).stored_trend(), min_records)
 
 
 def series_baseline(spark: SparkSession, data_dir: str,
                     min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """Baseline year and value of each eligible series."""
-    return series.series_baseline(Census(spark, data_dir).trend(False), min_records)
+    return series.series_baseline(Census(spark, data_dir).stored_trend(), min_records)
 
 
 def relative_index(spark: SparkSession, data_dir: str,
                    min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """Eligible series rebased to their baseline year."""
-    return series.relative_index(Census(spark, data_dir).trend(False), min_records)
+    return series.relative_index(Census(spark, data_dir).stored_trend(), min_records)
 
 
 def gap_years(spark: SparkSession, data_dir: str,
               min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """Years filled with zero inside eligible series."""
-    return series.gap_years(Census(spark, data_dir).trend(False), min_records)
+    return series.gap_years(Census(spark, data_dir).stored_trend(), min_records)
 
 
 def rising_falling_areas(spark: SparkSession, data_dir: str,
                          min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """Per common name, the areas trending up and down."""
-    return series.rising_falling_areas(Census(spark, data_dir).trend(False), min_records)
+    return series.rising_falling_areas(Census(spark, data_dir).stored_trend(), min_records)
 
 
 def trend_panel(spark: SparkSession, data_dir: str, taxa: Iterable[str] | None = None,
                 min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """Rebased series of every taxon in every area."""
-    return series.trend_panel(Census(spark, data_dir).trend(False), taxa, min_records)
+    return series.trend_panel(Census(spark, data_dir).stored_trend(), taxa, min_records)
 
 
 def placeholder_series(spark: SparkSession, data_dir: str,
                        min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """All-zero panel rows of series too thin to chart."""
-    return series.placeholder_series(Census(spark, data_dir).trend(False), min_records)
+    return series.placeholder_series(Census(spark, data_dir).stored_trend(), min_records)
 
 
 def above_baseline(spark: SparkSession, data_dir: str,
                    threshold: float = BASELINE_PERCENT) -> DataFrame:
     """Panel rows above the baseline."""
-    return series.above_baseline(series.trend_panel(Census(spark, data_dir).trend(False)),
+    return series.above_baseline(series.trend_panel(Census(spark, data_dir).stored_trend()),
                                  threshold)
 
 
 def panel_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest rebased percentage of each taxon's panel."""
-    return series.panel_peak(series.trend_panel(Census(spark, data_dir).trend(False)))
+    return series.panel_peak(series.trend_panel(Census(spark, data_dir).stored_trend()))
 
 
 def most_recorded_series(trend_rows: DataFrame) -> DataFrame:
@@ -351,22 +351,16 @@ def series_trend(spark: SparkSession, data_dir: str, taxon: str | None = None,
                  area: str | None = None,
                  min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """One filled, rebased series; defaults to the most recorded series."""
-    rows = Census(spark, data_dir).trend(False)
+    rows = Census(spark, data_dir).stored_trend()
     if taxon is not None and area is not None:
         return series.series_trend(rows, taxon, area, min_records)
-    chosen = most_recorded_series(rows).select(
-        F.col("sampleAreaID").alias("_area"), F.col("vernacularName").alias("_name"))
-    panel = series.trend_panel(rows, None, min_records)
-    eligible = coverage.eligible_series(rows, min_records).select(*coverage.SERIES_KEYS)
-    picked = panel.join(chosen, (panel["sampleAreaID"] == chosen["_area"])
-                        & (panel["vernacularName"] == chosen["_name"]), "left_semi")
-    return coverage.filter_eligible(picked, eligible)
+    return series.series_rows(rows, most_recorded_series(rows), min_records)
 
 
 def taxon_panel_slice(spark: SparkSession, data_dir: str, taxon: str | None = None,
                       min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """The panel of one taxon; defaults to the most recorded common name."""
-    rows = Census(spark, data_dir).trend(False)
+    rows = Census(spark, data_dir).stored_trend()
     if taxon is not None:
         return series.trend_panel(rows, [taxon], min_records)
     chosen = most_recorded_series(rows).select(F.col("vernacularName").alias("_name"))

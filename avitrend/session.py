@@ -28,6 +28,10 @@ def build_session(master: str | None = None, app_name: str = "avitrend",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Re-delivered copies are rare and seldom share an input split, so a
+        # map-side top-1 per key only adds a full sort before the shuffle;
+        # the current-version windows sort once, after it.
+        "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -60,3 +64,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet below the checkpoint folder and read it back.
+
+    Cuts the lineage of a table that a job reads several times, so its
+    shuffles run once and a lost executor recomputes from the files.  Parquet
+    keeps later reads to the columns each use needs.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
