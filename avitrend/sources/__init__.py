@@ -15,6 +15,7 @@ from avitrend.sources.tables import (
 )
 from avitrend.sources.delimited import (
     read_delimited_events,
+    read_delimited_export,
     read_delimited_measurements,
     read_delimited_occurrences,
     write_delimited,
@@ -35,5 +36,6 @@ __all__ = [
     "read_delimited_events",
     "read_delimited_measurements",
     "read_delimited_occurrences",
+    "read_delimited_export",
     "write_delimited",
 ]

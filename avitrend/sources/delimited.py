@@ -104,3 +104,19 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",",
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
+
+
+def read_delimited_export(spark: SparkSession, path: str, schema=None,
+                          sep: str = ",") -> DataFrame:
+    """Read a file written by :func:`write_delimited` back to the same values.
+
+    An empty field reads as missing and ``""`` as empty text (the default
+    reader would turn both into missing).  Pass ``schema`` to get the
+    written types back; otherwise every column is text.
+    """
+    reader = (spark.read.option("header", True).option("sep", sep)
+              .option("quote", '"').option("escape", '"')
+              .option("nullValue", "\u0000"))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path)
