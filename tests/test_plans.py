@@ -22,12 +22,14 @@ def test_trend_scan_reads_only_needed_columns(spark, small_dir):
 
 
 def test_trend_shuffles(spark, small_dir):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Lookups (a few rows) still broadcast; visit and record tables do not,
+    # as at full size.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
     try:
         plan = _plan(jobs.trend_table(spark, small_dir))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # visit versions, record versions, records by visit, groups; lookups
-    # join by broadcast or small shuffles of their own.
+    # One shuffle per key: visit versions (whose partitioning the pair join
+    # and the rule window reuse), records by visit, record versions.
     assert plan.count("Exchange hashpartitioning(eventID") <= 2
     assert plan.count("Exchange hashpartitioning(occurrenceID") == 1
