@@ -4,6 +4,7 @@ from avitrend.functions.text import clean_text, trim_ascii
 from avitrend.functions.survey import (
     composite_key,
     date_part,
+    date_parts,
     effort_value,
     event_duration,
     not_in,
@@ -15,6 +16,7 @@ __all__ = [
     "trim_ascii",
     "composite_key",
     "date_part",
+    "date_parts",
     "effort_value",
     "event_duration",
     "not_in",

@@ -29,6 +29,13 @@ def date_part(date_text: Column | str, position: int, sep: str = "/") -> Column:
     return F.when(part.rlike(_DIGITS), part.try_cast("int"))
 
 
+def date_parts(date_text: Column | str, sep: str = "/") -> list[Column]:
+    """Year, month and day columns of a date split by position."""
+    return [date_part(date_text, 1, sep).alias("year"),
+            date_part(date_text, 2, sep).alias("month"),
+            date_part(date_text, 3, sep).alias("day")]
+
+
 def effort_value(effort_text: Column | str, unit: str = EFFORT_UNIT) -> Column:
     """The number in ``'<number> <unit>'`` or a bare number, else null.
 
