@@ -7,8 +7,10 @@ latest ``modified``; ties go to the lowest ``lineNumber``.  A missing
 ``modified`` counts as older than any timestamp.
 
 The ranking is one ``row_number`` window partitioned by the key.  Spark
-plans it with a partial per-task limit before the shuffle, so repeated
-copies are dropped before they cross the network.
+plans it with a partial per-task top-1 before the shuffle, so copies of a
+key that was delivered many times collapse to one row per task before they
+cross the network; even a key holding a large share of all rows cannot
+overload the task that ranks it.
 """
 
 from __future__ import annotations

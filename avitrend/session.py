@@ -26,12 +26,12 @@ def build_session(master: str | None = None, app_name: str = "avitrend",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        # Coalesce small shuffles only down to 64 KB partitions: a small
+        # visit shuffle can feed a large broadcast join, and one partition
+        # would leave the other cores idle.  Large shuffles are unaffected.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
-        # Re-delivered copies are rare and seldom share an input split, so a
-        # map-side top-1 per key only adds a full sort before the shuffle;
-        # the current-version windows sort once, after it.
-        "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

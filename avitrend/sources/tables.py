@@ -66,9 +66,21 @@ SITE_HABITAT_COLUMNS = [("locationID", "string"), ("targetHabitatScope", "string
 HABITAT_LABEL_COLUMNS = [("position", "int"), ("targetHabitatScope", "string")]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from the folder ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def ddl(columns: list[tuple[str, str]]) -> str:
+    """A DDL schema string for ``(name, type)`` pairs."""
+    return ", ".join(f"`{n}` {t}" for n, t in columns)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str,
+               columns: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Read the Parquet table ``name`` from the folder ``data_dir``.
+
+    With ``columns`` the declared schema is used as is, so no job runs to
+    discover the schema from file footers and a column the files lack
+    reads as null.
+    """
+    reader = spark.read if columns is None else spark.read.schema(ddl(columns))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def typed(df: DataFrame, columns: list[tuple[str, str]], clean: bool = True) -> DataFrame:
@@ -87,37 +99,41 @@ def typed(df: DataFrame, columns: list[tuple[str, str]], clean: bool = True) ->
     return df.select(*exprs)
 
 
+def _load(spark: SparkSession, data_dir: str, name: str,
+          columns: list[tuple[str, str]], clean: bool = True) -> DataFrame:
+    return typed(read_table(spark, data_dir, name, columns), columns, clean)
+
+
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered visit row, typed and trimmed, duplicates included."""
-    return typed(read_table(spark, data_dir, "dwc_event"), EVENT_COLUMNS)
+    return _load(spark, data_dir, "dwc_event", EVENT_COLUMNS)
 
 
 def load_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered taxon record row, typed and trimmed, revisions included."""
-    return typed(read_table(spark, data_dir, "dwc_occurrence"), OCCURRENCE_COLUMNS)
+    return _load(spark, data_dir, "dwc_occurrence", OCCURRENCE_COLUMNS)
 
 
 def load_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit measurement row, all columns but lineNumber kept as text."""
-    return typed(read_table(spark, data_dir, "dwc_measurement"), MEASUREMENT_COLUMNS,
-                 clean=False)
+    return _load(spark, data_dir, "dwc_measurement", MEASUREMENT_COLUMNS, clean=False)
 
 
 def load_site_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relocated recorded sites and the stable sample area each belongs to."""
-    return typed(read_table(spark, data_dir, "site_alias"), SITE_ALIAS_COLUMNS)
+    return _load(spark, data_dir, "site_alias", SITE_ALIAS_COLUMNS)
 
 
 def load_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site label rules of an area over an inclusive year range."""
-    return typed(read_table(spark, data_dir, "site_history"), SITE_HISTORY_COLUMNS)
+    return _load(spark, data_dir, "site_history", SITE_HISTORY_COLUMNS)
 
 
 def load_site_habitats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Habitat label of each recorded site code."""
-    return typed(read_table(spark, data_dir, "site_habitat"), SITE_HABITAT_COLUMNS)
+    return _load(spark, data_dir, "site_habitat", SITE_HABITAT_COLUMNS)
 
 
 def load_habitat_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Habitat labels by position, for assigning labels in file order."""
-    return typed(read_table(spark, data_dir, "habitat_label"), HABITAT_LABEL_COLUMNS)
+    return _load(spark, data_dir, "habitat_label", HABITAT_LABEL_COLUMNS)
