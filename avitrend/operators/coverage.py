@@ -80,7 +80,7 @@ def area_richness(trend: DataFrame) -> DataFrame:
 def approx_area_richness(pairs: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct common names per area and year.
 
-    Works on visit-record pairs directly: each task builds a HyperLogLog++
+    Works on visit-taxon rows directly: each task builds a HyperLogLog++
     sketch per group and only the sketches are shuffled, so neither the
     trend table nor the distinct names are materialised.
     """

@@ -6,11 +6,13 @@ with a changed count.  The current version of a key is the row with the
 latest ``modified``; ties go to the lowest ``lineNumber``.  A missing
 ``modified`` counts as older than any timestamp.
 
-The ranking is one ``row_number`` window partitioned by the key.  Spark
-plans it with a partial per-task top-1 before the shuffle, so copies of a
-key that was delivered many times collapse to one row per task before they
-cross the network; even a key holding a large share of all rows cannot
-overload the task that ranks it.
+The ranking is one ``row_number`` window partitioned by the key, keeping
+rank 1 only.  Spark plans it with a partial per-task top-1 before the
+shuffle, so copies of a key that was delivered many times collapse to one
+row per task before they cross the network; even a key holding a large
+share of all rows cannot overload the task that ranks it.  Reports that
+need more than the winner (copy counts, superseded rows) join back to that
+one row per key instead of ranking every copy.
 """
 
 from __future__ import annotations
@@ -49,12 +51,16 @@ def current_records(occurrences: DataFrame) -> DataFrame:
 
 
 def latest_with_copies(df: DataFrame, key: str, copies_col: str) -> DataFrame:
-    """Current version of each non-null ``key`` plus the number of its rows."""
-    w = version_order(key)
-    ranked = (df.where(F.col(key).isNotNull())
-              .withColumn(COPY_RANK, F.row_number().over(w))
-              .withColumn(copies_col, F.count(F.lit(1)).over(Window.partitionBy(key))))
-    return ranked.where(F.col(COPY_RANK) == 1).drop(COPY_RANK)
+    """Current version of each non-null ``key`` plus the number of its rows.
+
+    The version and the count are each one aggregation by ``key`` with a
+    map-side partial step (top-1 and partial count), joined on ``key``; both
+    sides are already partitioned by it, so the join adds no shuffle and a
+    key with very many copies never reaches one task as a whole.
+    """
+    copies = (df.where(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.count(F.lit(1)).alias(copies_col)))
+    return latest_versions(df, key).join(copies, key)
 
 
 def event_latest_revision(events: DataFrame) -> DataFrame:
@@ -75,16 +81,21 @@ def visit_quarantine(events: DataFrame) -> DataFrame:
     """Delivered visit rows that are not current, each with the reason.
 
     ``'null eventID'`` for rows without a key, ``'superseded'`` for copies
-    that lose to another row of the same eventID.
+    that lose to another row of the same eventID.  The winner of each key
+    comes from the top-1 ranking (one row per key), and every keyed row whose
+    line is not its key's winning line is superseded; the join streams the
+    copies against a single winner row, so many copies of one key stay cheap.
     """
-    keyed = events.withColumn(
-        COPY_RANK,
-        F.when(F.col("eventID").isNotNull(),
-               F.row_number().over(version_order("eventID"))))
-    return keyed.where(F.col(COPY_RANK).isNull() | (F.col(COPY_RANK) > 1)).select(
-        "lineNumber", "eventID",
-        F.when(F.col("eventID").isNull(), F.lit("null eventID"))
-         .otherwise(F.lit("superseded")).alias("reason"))
+    winners = latest_versions(events.select("eventID", "lineNumber", "modified"),
+                              "eventID").select("eventID",
+                                                F.col("lineNumber").alias("_winnerLine"))
+    superseded = (events.where(F.col("eventID").isNotNull())
+                  .join(winners, "eventID")
+                  .where(F.col("lineNumber") != F.col("_winnerLine"))
+                  .select("lineNumber", "eventID", F.lit("superseded").alias("reason")))
+    keyless = events.where(F.col("eventID").isNull()).select(
+        "lineNumber", "eventID", F.lit("null eventID").alias("reason"))
+    return keyless.unionByName(superseded)
 
 
 def event_key_violations(events: DataFrame) -> DataFrame:

@@ -12,13 +12,16 @@ current taxon records (a visit with none gives one pair with a null taxon).
   order (then record line order), so a visit with three records of the
   taxon appears three times.
 
-Plan shape: the pairs are built by a join on ``eventID`` (both sides
-shuffled by it once), then reduced to one row per (visit, taxon) without
-another shuffle because the aggregation keys include ``eventID``.  Only
-these reduced rows are shuffled on the group key.  A dominant taxon with a
-large share of all records therefore sends at most one row per visit to its
-group, and counts and sums combine map-side.  The lineage string of a group
-is built from one piece per visit; its size is inherent to the output.
+Plan shape: current records are first reduced to one row per (visit, Latin
+name, common name) - partial counts and sums combine map-side, so a visit
+holding a large share of all records shrinks to one row per taxon before
+any shuffle.  Only these totals are joined to the visits on ``eventID``.
+The visit-taxon rows then go to the trend groups: counts and sums combine
+map-side, and a dominant taxon sends at most one row per visit to its
+group.  The lineage string is built in two steps: pieces are sorted and
+joined per group and range of visit lines (many tasks share a large group),
+then the few range fragments of a group are joined in range order.  Only
+the final string, which is the output itself, grows with the group.
 """
 
 from __future__ import annotations
@@ -36,6 +39,10 @@ from avitrend.functions.survey import composite_key
 
 GROUP_KEYS = ["year", "sampleAreaID", "scientificName", "vernacularName"]
 
+# Visit lines per lineage fragment: the pieces of one group within one range
+# of this many lines are sorted and joined by one task.
+LINEAGE_RANGE_LINES = 100_000
+
 # Trend table columns, in publication order.
 TREND_COLUMNS = [
     "year", "sampleAreaID", "scientificName", "vernacularName", "rawEventID",
@@ -64,61 +71,116 @@ def _label_key(df: DataFrame) -> list[str]:
     return ["siteLabel"] if "siteLabel" in df.columns else []
 
 
-def visit_taxon_totals(pairs: DataFrame) -> DataFrame:
-    """One row per (visit, trend group) with pair count, sum and null flag."""
-    return pairs.groupBy("eventID", "visitLine", "month", *GROUP_KEYS,
-                         *_label_key(pairs)).agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.sum("individualCount").alias("total"),
-        F.count("individualCount").alias("counted"),
-    )
+def record_totals(records: DataFrame) -> DataFrame:
+    """Current records reduced to one row per (visit, Latin name, common name).
+
+    ``pairs`` is the number of records, ``total`` the sum of their counts and
+    ``counted`` how many of them have a count.  Records without an eventID
+    can match no visit and are left out.
+    """
+    return (records.where(F.col("eventID").isNotNull())
+            .groupBy("eventID", "scientificName", "vernacularName")
+            .agg(F.count(F.lit(1)).alias("pairs"),
+                 F.sum("individualCount").alias("total"),
+                 F.count("individualCount").alias("counted")))
+
+
+def visit_taxon_totals(survey: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per (visit, trend group) with record count, sum and counted.
+
+    A visit without records keeps one row with null taxon, one pair and no
+    counted record, exactly as its single null pair of :func:`visit_records`.
+    """
+    v = survey.select("eventID", F.col("lineNumber").alias("visitLine"), "year",
+                      "month", "sampleAreaID", *_label_key(survey))
+    joined = v.join(record_totals(records), "eventID", "left")
+    return joined.select(
+        "eventID", "visitLine", "month", *GROUP_KEYS, *_label_key(survey),
+        F.coalesce("pairs", F.lit(1).cast("bigint")).alias("pairs"),
+        "total",
+        F.coalesce("counted", F.lit(0).cast("bigint")).alias("counted"))
 
 
 def _lineage_piece() -> F.Column:
     return F.array_join(F.array_repeat(F.col("eventID"), F.col("pairs").cast("int")), ";")
 
 
-def group_trend(per_visit: DataFrame, with_lineage: bool = True,
-                with_months: bool = False) -> DataFrame:
-    """Aggregate per-visit totals into trend groups."""
-    aggs = [
-        F.count(F.lit(1)).alias("yearSurveyCount"),
+def _joined_in_order(pieces: str, text: str) -> F.Column:
+    """``;``-join the ``text`` fields of an array of structs sorted by their first field."""
+    return F.array_join(F.transform(F.sort_array(F.col(pieces)), lambda p: p[text]), ";")
+
+
+def lineage_fragments(per_visit: DataFrame, keys: list[str],
+                      range_lines: int = LINEAGE_RANGE_LINES) -> DataFrame:
+    """Partial trend groups: one row per group and range of visit lines.
+
+    Each row carries the visit count, sums and the ``;``-joined lineage of
+    its visits in line order.  Ranges never interleave, so joining a group's
+    fragments in range order gives its lineage in line order.
+    """
+    line_range = F.floor(F.col("visitLine") / F.lit(range_lines)).alias("_range")
+    piece = F.struct(F.col("visitLine"), _lineage_piece().alias("piece"))
+    return per_visit.groupBy(*keys, line_range).agg(
+        F.count(F.lit(1)).alias("_visits"),
         F.sum("total").alias("_total"),
         F.sum("counted").alias("_counted"),
         F.sum("pairs").alias("_pairs"),
-    ]
-    if with_lineage:
-        aggs.append(F.sort_array(F.collect_list(
-            F.struct(F.col("visitLine"), _lineage_piece().alias("piece")))).alias("_pieces"))
-    if with_months:
-        aggs.append(F.size(F.collect_set("month")).cast("bigint").alias("numOfMonth"))
+        F.collect_list(piece).alias("_pieces"),
+    ).select(*keys, "_visits", "_total", "_counted", "_pairs",
+             F.struct("_range", _joined_in_order("_pieces", "piece").alias("text"))
+             .alias("_fragment"))
+
+
+def group_trend(per_visit: DataFrame, with_lineage: bool = True,
+                with_months: bool = False,
+                range_lines: int = LINEAGE_RANGE_LINES) -> DataFrame:
+    """Aggregate per-visit totals into trend groups.
+
+    ``range_lines`` sets how many visit lines share one lineage fragment.
+    """
     # The site label depends only on (year, area), so it never splits a group.
-    grouped = per_visit.groupBy(*GROUP_KEYS, *_label_key(per_visit)).agg(*aggs)
+    keys = [*GROUP_KEYS, *_label_key(per_visit)]
+    if with_lineage:
+        parts = lineage_fragments(per_visit, keys, range_lines)
+        aggs = [F.sum("_visits").alias("yearSurveyCount"),
+                F.sum("_total").alias("_total"),
+                F.sum("_counted").alias("_counted"),
+                F.sum("_pairs").alias("_pairs"),
+                F.collect_list("_fragment").alias("_pieces")]
+    else:
+        parts = per_visit
+        aggs = [F.count(F.lit(1)).alias("yearSurveyCount"),
+                F.sum("total").alias("_total"),
+                F.sum("counted").alias("_counted"),
+                F.sum("pairs").alias("_pairs")]
+        if with_months:
+            aggs.append(F.size(F.collect_set("month")).cast("bigint").alias("numOfMonth"))
+    grouped = parts.groupBy(*keys).agg(*aggs)
     value = F.when(F.col("_counted") == F.col("_pairs"),
                    F.col("_total").cast("double") / F.col("yearSurveyCount").cast("double"))
     grouped = grouped.withColumn("trendIndexValue", value)
     if with_lineage:
-        grouped = grouped.withColumn(
-            "rawEventID", F.array_join(F.transform("_pieces", lambda p: p["piece"]), ";"))
+        grouped = grouped.withColumn("rawEventID", _joined_in_order("_pieces", "text"))
     return grouped.drop("_total", "_counted", "_pairs", "_pieces")
 
 
 def trend_index(survey: DataFrame, records: DataFrame) -> DataFrame:
     """Individuals counted per visit that recorded the taxon, per group."""
-    grouped = group_trend(visit_taxon_totals(visit_records(survey, records)),
+    grouped = group_trend(visit_taxon_totals(survey, records),
                           with_lineage=False)
     return grouped.select(*GROUP_KEYS, "yearSurveyCount", "trendIndexValue")
 
 
-def event_lineage(survey: DataFrame, records: DataFrame) -> DataFrame:
+def event_lineage(survey: DataFrame, records: DataFrame,
+                  range_lines: int = LINEAGE_RANGE_LINES) -> DataFrame:
     """Raw visit IDs behind each trend group, in file order, repeats kept."""
-    grouped = group_trend(visit_taxon_totals(visit_records(survey, records)))
+    grouped = group_trend(visit_taxon_totals(survey, records), range_lines=range_lines)
     return grouped.select(*GROUP_KEYS, "rawEventID")
 
 
 def month_coverage(survey: DataFrame, records: DataFrame) -> DataFrame:
     """Distinct non-null survey months behind each trend group."""
-    grouped = group_trend(visit_taxon_totals(visit_records(survey, records)),
+    grouped = group_trend(visit_taxon_totals(survey, records),
                           with_lineage=False, with_months=True)
     return grouped.select(*GROUP_KEYS, "numOfMonth")
 
@@ -207,22 +269,26 @@ def trend_table(survey: DataFrame, records: DataFrame, rules: DataFrame | None,
     """The full trend table; ``rules=None`` keeps the area code as site label."""
     if rules is not None:
         survey = label_visits(survey, rules)
-    grouped = group_trend(visit_taxon_totals(visit_records(survey, records)))
+    grouped = group_trend(visit_taxon_totals(survey, records))
     trend = trend_metadata(grouped, project_name)
     if rules is not None:
         trend = trend.withColumn("verbatimSiteNames", F.col("siteLabel"))
     return trend.select(*TREND_COLUMNS)
 
 
-def area_year_roster(survey: DataFrame, records: DataFrame, project_name: str) -> DataFrame:
-    """Distinct (year, area) of the trend groups, labelled with the area code."""
-    pairs = visit_records(survey, records).select("year", "sampleAreaID").distinct()
+def area_year_roster(survey: DataFrame, project_name: str) -> DataFrame:
+    """Distinct (year, area) of the trend groups, labelled with the area code.
+
+    Every current visit yields at least one trend group (a visit without
+    records gives the null-taxon group), so the pairs are those of the
+    visits and no record is read.
+    """
+    pairs = survey.select("year", "sampleAreaID").distinct()
     return pairs.select("year", "sampleAreaID",
                         F.col("sampleAreaID").alias("verbatimSiteNames"),
                         F.lit(project_name).alias("projectName"))
 
 
-def area_year_site_label(survey: DataFrame, records: DataFrame, rules: DataFrame) -> DataFrame:
+def area_year_site_label(survey: DataFrame, rules: DataFrame) -> DataFrame:
     """Historical site label of each (year, area) pair of the trend groups."""
-    pairs = visit_records(survey, records).select("sampleAreaID", "year").distinct()
-    return site_labels(pairs, rules)
+    return site_labels(survey.select("sampleAreaID", "year").distinct(), rules)

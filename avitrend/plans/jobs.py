@@ -205,22 +205,14 @@ def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_year_roster(spark: SparkSession, data_dir: str,
                      project_name: str = DEFAULT_PROJECT_NAME) -> DataFrame:
-    """Distinct (year, area) pairs of the trend groups with the project name.
-
-    Every current visit yields at least one trend pair, so the pairs are
-    those of the survey rows and no record needs to be read.
-    """
-    pairs = Census(spark, data_dir).area_survey.select("year", "sampleAreaID").distinct()
-    return pairs.select("year", "sampleAreaID",
-                        F.col("sampleAreaID").alias("verbatimSiteNames"),
-                        F.lit(project_name).alias("projectName"))
+    """Distinct (year, area) pairs of the trend groups with the project name."""
+    return trend.area_year_roster(Census(spark, data_dir).area_survey, project_name)
 
 
 def area_year_site_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical site label of each (year, area) pair."""
     c = Census(spark, data_dir)
-    pairs = c.area_survey.select("sampleAreaID", "year").distinct()
-    return trend.site_labels(pairs, c.history)
+    return trend.area_year_site_label(c.area_survey, c.history)
 
 
 def taxon_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +259,7 @@ def area_richness(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_area_richness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct common names per area and year."""
     c = Census(spark, data_dir)
-    return coverage.approx_area_richness(trend.visit_records(c.area_survey, c.records))
+    return coverage.approx_area_richness(trend.visit_taxon_totals(c.area_survey, c.records))
 
 
 def approx_index_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

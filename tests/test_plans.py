@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from avitrend.plans import jobs
 
 
@@ -21,6 +23,12 @@ def test_trend_scan_reads_only_needed_columns(spark, small_dir):
     assert "recordedBy" not in plan
 
 
+def _exchanges(plan: str, *keys: str) -> int:
+    """Number of hash exchanges on exactly ``keys``, in order."""
+    cols = ", ".join(rf"{k}#\d+L?" for k in keys)
+    return len(re.findall(rf"Exchange hashpartitioning\({cols}, \d+\)", plan))
+
+
 def test_trend_shuffles(spark, small_dir):
     # Lookups (a few rows) still broadcast; visit and record tables do not,
     # as at full size.
@@ -29,7 +37,15 @@ def test_trend_shuffles(spark, small_dir):
         plan = _plan(jobs.trend_table(spark, small_dir))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # One shuffle per key: visit versions (whose partitioning the pair join
-    # and the rule window reuse), records by visit, record versions.
-    assert plan.count("Exchange hashpartitioning(eventID") <= 2
-    assert plan.count("Exchange hashpartitioning(occurrenceID") == 1
+    # Raw records cross the network once, by record version; after that only
+    # per-(visit, taxon) totals move: once to combine, once to meet the
+    # visits.  Visits shuffle once (versions), and the pair join and the rule
+    # window reuse that partitioning.
+    assert _exchanges(plan, "occurrenceID") == 1
+    assert _exchanges(plan, "eventID", "scientificName", "vernacularName") == 1
+    assert _exchanges(plan, "eventID") == 2
+    # Trend groups: by line range for lineage fragments, then by group.
+    group = ("year", "sampleAreaID", "scientificName", "vernacularName", "siteLabel")
+    assert _exchanges(plan, *group) == 1
+    assert _exchanges(plan, *group, "_groupingexpression") == 1
+    assert plan.count("Exchange hashpartitioning") == 6
