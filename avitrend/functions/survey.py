@@ -48,19 +48,29 @@ def effort_value(effort_text: Column | str, unit: str = EFFORT_UNIT) -> Column:
                   F.regexp_extract(text, pattern, 1).try_cast("double"))
 
 
+def observer_names(recorded_by: Column | str, sep: str = OBSERVER_SEPARATOR) -> Column:
+    """The observer names of a delimited list, as an array; null stays null.
+
+    The text is split on ``sep`` and one trailing empty part is dropped; the
+    parts are kept exactly as written (no trimming), so empty text gives an
+    empty array.
+    """
+    text = _col(recorded_by)
+    parts = F.split(text, _regex_literal(sep), -1)
+    return F.when(F.element_at(parts, -1) == F.lit(""),
+                  F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+
+
 def observer_count(recorded_by: Column | str, sep: str = OBSERVER_SEPARATOR) -> Column:
     """Number of distinct observer names in a delimited list.
 
-    The text is split on ``sep``; one trailing empty part is dropped and the
-    remaining parts are compared exactly (no trimming).  Empty text gives 0
-    and a missing list gives 1, the count a visit needs to have been made.
+    Names are those of :func:`observer_names`, compared exactly.  Empty text
+    gives 0 and a missing list gives 1, the count a visit needs to have been
+    made.
     """
     text = _col(recorded_by)
-    parts = F.split(text, _regex_literal(sep), -1)
-    trimmed = F.when(F.element_at(parts, -1) == F.lit(""),
-                     F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     return F.when(text.isNull(), F.lit(1).cast("bigint")) \
-        .otherwise(F.size(F.array_distinct(trimmed)).cast("bigint"))
+        .otherwise(F.size(F.array_distinct(observer_names(text, sep))).cast("bigint"))
 
 
 def event_duration(effort: Column | str, observers: Column | str) -> Column:

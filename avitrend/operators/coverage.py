@@ -125,3 +125,33 @@ def distinct_places(df: DataFrame, col: str, order: str | None = "lineNumber") -
     if order is None or order not in df.columns:
         return df.select(col).distinct()
     return df.groupBy(col).agg(F.min(order).alias("firstLine"))
+
+
+def observer_effort(survey: DataFrame, names: DataFrame) -> DataFrame:
+    """Survey effort per sample area and year, to weigh the index by effort.
+
+    ``survey`` holds survey rows (one per current visit) and ``names`` the
+    observer names of each visit (:func:`avitrend.operators.survey.
+    visit_observer_names`).  Visits without a year are left out.  Per
+    (sampleAreaID, year): ``visits``; ``effortVisits``, the visits whose
+    effort parsed; ``observerMinutes`` and ``visitMinutes``, the summed
+    effort and duration; ``observers``, the distinct names over the visits.
+
+    One shuffle: each visit is exploded into one row per name, and only its
+    first row carries the visit's effort and duration, so the sums count
+    each visit once while the distinct names combine map-side.
+    """
+    rows = (survey.where(F.col("year").isNotNull())
+            .select("eventID", "sampleAreaID", "year", "samplingEffortValue",
+                    "eventDurationValue")
+            .join(names, "eventID", "left")
+            .select("sampleAreaID", "year", "samplingEffortValue", "eventDurationValue",
+                    F.posexplode_outer("observerNames").alias("_pos", "_name")))
+    first = F.coalesce(F.col("_pos") == 0, F.lit(True))
+    return rows.groupBy("sampleAreaID", "year").agg(
+        F.count_if(first).cast("bigint").alias("visits"),
+        F.count(F.when(first, F.col("samplingEffortValue"))).alias("effortVisits"),
+        F.sum(F.when(first, F.col("samplingEffortValue"))).alias("observerMinutes"),
+        F.sum(F.when(first, F.col("eventDurationValue"))).alias("visitMinutes"),
+        F.count_distinct("_name").alias("observers"),
+    )

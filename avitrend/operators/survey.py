@@ -23,7 +23,13 @@ from avitrend.constants import (
     EXCLUDED_TAXONOMIC_SCOPE,
     TARGET_TAXONOMIC_SCOPE,
 )
-from avitrend.functions.survey import date_part, effort_value, event_duration, observer_count
+from avitrend.functions.survey import (
+    date_part,
+    effort_value,
+    event_duration,
+    observer_count,
+    observer_names,
+)
 from avitrend.operators.revisions import current_records, current_visits
 
 # Survey table columns, in publication order.
@@ -54,6 +60,17 @@ def visit_observers(records: DataFrame) -> DataFrame:
     return first.select("eventID", observer_count("recordedBy").alias("num_observer"))
 
 
+def visit_observer_names(records: DataFrame) -> DataFrame:
+    """Observer names per visit from its current record with the lowest line.
+
+    ``records`` must already be current versions; a missing ``recordedBy``
+    gives a null list.
+    """
+    first = first_per_key(records.select("eventID", "lineNumber", "recordedBy")
+                          .where(F.col("eventID").isNotNull()), "eventID")
+    return first.select("eventID", observer_names("recordedBy").alias("observerNames"))
+
+
 def attach_observers(visits: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``num_observer``; null for a visit without any current record."""
     return visits.join(visit_observers(records), "eventID", "left")

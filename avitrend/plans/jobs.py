@@ -203,6 +203,12 @@ def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.month_coverage(c.area_survey, c.records)
 
 
+def observer_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, observer-minutes, visit minutes and distinct observers per area and year."""
+    c = Census(spark, data_dir)
+    return coverage.observer_effort(c.survey, survey.visit_observer_names(c.records))
+
+
 def area_year_roster(spark: SparkSession, data_dir: str,
                      project_name: str = DEFAULT_PROJECT_NAME) -> DataFrame:
     """Distinct (year, area) pairs of the trend groups with the project name."""

@@ -390,6 +390,31 @@ AREA_YEAR_COVERAGE_SQL = _with([EV, VISITS, ALIAS, AREA_V], """
            AS n_year
   FROM area_v GROUP BY sampleAreaID""")
 
+NAMES = ("names", """
+  SELECT eventID,
+         CASE WHEN string_split(recordedBy, '、')[-1] = ''
+              THEN list_slice(string_split(recordedBy, '、'), 1,
+                              len(string_split(recordedBy, '、')) - 1)
+              ELSE string_split(recordedBy, '、') END AS observerNames
+  FROM (SELECT eventID, recordedBy,
+               row_number() OVER (PARTITION BY eventID ORDER BY lineNumber) AS rn
+        FROM recs WHERE eventID IS NOT NULL) WHERE rn = 1""")
+
+OBSERVER_EFFORT_SQL = _with(SURVEY_BASE + [NAMES], """
+  SELECT e.sampleAreaID, e.year, e.visits, e.effortVisits, e.observerMinutes,
+         e.visitMinutes, coalesce(o.observers, 0) AS observers
+  FROM (SELECT sampleAreaID, year, CAST(count(*) AS BIGINT) AS visits,
+               CAST(count(samplingEffortValue) AS BIGINT) AS effortVisits,
+               sum(samplingEffortValue) AS observerMinutes,
+               sum(eventDurationValue) AS visitMinutes
+        FROM survey WHERE year IS NOT NULL GROUP BY sampleAreaID, year) e
+  LEFT JOIN (SELECT sampleAreaID, year, CAST(count(DISTINCT name) AS BIGINT) AS observers
+             FROM (SELECT s.sampleAreaID, s.year, unnest(n.observerNames) AS name
+                   FROM survey s JOIN names n ON n.eventID = s.eventID
+                   WHERE s.year IS NOT NULL)
+             GROUP BY sampleAreaID, year) o
+    ON o.sampleAreaID IS NOT DISTINCT FROM e.sampleAreaID AND o.year = e.year""")
+
 VISIT_PLAN_SHORTFALL_SQL = _with([EV, VISITS, ALIAS, AREA_V], """
   SELECT sampleAreaID, year, CAST(count(DISTINCT eventID) AS BIGINT) AS visits,
          CAST(24 - count(DISTINCT eventID) AS BIGINT) AS shortfall

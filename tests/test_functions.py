@@ -106,3 +106,10 @@ def test_clean_text(spark):
     df = spark.createDataFrame(rows, "t string")
     got = [r[0] for r in df.select(clean_text(F.col("t"))).collect()]
     assert got == ["K1", None, None, "", None, "鳥　", "na"]
+
+
+def test_observer_names_keep_parts_exactly(spark):
+    from avitrend.functions.survey import observer_names
+    rows = spark.createDataFrame([("A、B、",), ("A、、B",), ("",), (None,), (" A",)], "t string")
+    got = [r.n for r in rows.select(observer_names("t").alias("n")).collect()]
+    assert got == [["A", "B"], ["A", "", "B"], [], None, [" A"]]

@@ -109,3 +109,37 @@ def test_hot_visit_bridge_keeps_every_record_and_empty_visits(spark):
         [("2010_J1", f"O{i}", "H1") for i in range(300)]
         + [("2010_D1", "O300", "V2"), ("2010_D1", "O301", "V2"), ("2011_J2", None, "V3")])
     assert got == expected
+
+
+def test_observer_effort_equals_brute_force(spark):
+    from avitrend.operators import coverage
+    # Made-up visits: repeated and empty names, a missing list, an unparsed
+    # effort and a visit without a year.
+    survey_rows = spark.createDataFrame(
+        [("E1", "A", 2010, 60.0, 30.0), ("E2", "A", 2010, None, None),
+         ("E3", "A", 2010, 90.0, 90.0), ("E4", "B", 2011, 20.0, 10.0),
+         ("E5", "B", None, 50.0, 50.0), ("E6", None, 2011, 10.0, 5.0)],
+        "eventID string, sampleAreaID string, year int, samplingEffortValue double, "
+        "eventDurationValue double")
+    names = spark.createDataFrame(
+        [("E1", ["Ann", "Bo", "Ann"]), ("E2", ["Bo"]), ("E3", None),
+         ("E4", []), ("E5", ["Cy"]), ("E6", ["Di", ""])],
+        "eventID string, observerNames array<string>")
+    got = {(r.sampleAreaID, r.year): tuple(r)[2:]
+           for r in coverage.observer_effort(survey_rows, names).collect()}
+    expected = {}
+    by_id = {r.eventID: r.observerNames for r in names.collect()}
+    for r in survey_rows.collect():
+        if r.year is None:
+            continue
+        e = expected.setdefault((r.sampleAreaID, r.year), [0, 0, None, None, set()])
+        e[0] += 1
+        if r.samplingEffortValue is not None:
+            e[1] += 1
+            e[2] = (e[2] or 0) + r.samplingEffortValue
+        if r.eventDurationValue is not None:
+            e[3] = (e[3] or 0) + r.eventDurationValue
+        e[4].update(by_id.get(r.eventID) or [])
+    expected = {k: (v[0], v[1], v[2], v[3], len(v[4])) for k, v in expected.items()}
+    assert got == expected
+    assert got[("A", 2010)] == (3, 2, 150.0, 120.0, 2)
