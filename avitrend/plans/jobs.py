@@ -18,7 +18,16 @@ from avitrend.constants import (
     DEFAULT_PLANNED_VISITS,
     DEFAULT_PROJECT_NAME,
 )
-from avitrend.operators import coverage, publish, quality, revisions, series, survey, trend
+from avitrend.operators import (
+    conditions,
+    coverage,
+    publish,
+    quality,
+    revisions,
+    series,
+    survey,
+    trend,
+)
 from avitrend.plans.census import Census
 
 
@@ -203,6 +212,12 @@ def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.month_coverage(c.area_survey, c.records)
 
 
+def visit_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tide, water level, wind, temperature and weather per current visit."""
+    c = Census(spark, data_dir)
+    return conditions.visit_conditions(c.visits, c.measurements)
+
+
 def observer_effort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, observer-minutes, visit minutes and distinct observers per area and year."""
     c = Census(spark, data_dir)

@@ -415,6 +415,24 @@ OBSERVER_EFFORT_SQL = _with(SURVEY_BASE + [NAMES], """
              GROUP BY sampleAreaID, year) o
     ON o.sampleAreaID IS NOT DISTINCT FROM e.sampleAreaID AND o.year = e.year""")
 
+MEAS = ("meas", f"""
+  SELECT lineNumber, {_clean('eventID')} AS eventID, {_clean('measurementType')} AS t,
+         {_clean('measurementUnit')} AS u, {_clean('measurementValue')} AS v
+  FROM dwc_measurement""")
+
+VISIT_CONDITIONS_SQL = _with([EV, VISITS, MEAS], """
+  SELECT v.eventID, c.tideHeightCm, c.waterLevelCm, c.windSpeedBeaufort, c.airTemperatureC,
+         c.weather, coalesce(c.readings, 0) AS readings
+  FROM visits v LEFT JOIN (
+    SELECT eventID,
+         arg_min(TRY_CAST(v AS DOUBLE), lineNumber) FILTER (WHERE t = 'tide height' AND (u IS NULL OR u = 'cm') AND TRY_CAST(v AS DOUBLE) IS NOT NULL) AS tideHeightCm,
+         arg_min(TRY_CAST(v AS DOUBLE), lineNumber) FILTER (WHERE t = 'water level' AND (u IS NULL OR u = 'cm') AND TRY_CAST(v AS DOUBLE) IS NOT NULL) AS waterLevelCm,
+         arg_min(TRY_CAST(v AS DOUBLE), lineNumber) FILTER (WHERE t = 'wind speed' AND (u IS NULL OR u = 'Beaufort') AND TRY_CAST(v AS DOUBLE) IS NOT NULL) AS windSpeedBeaufort,
+         arg_min(TRY_CAST(v AS DOUBLE), lineNumber) FILTER (WHERE t = 'air temperature' AND (u IS NULL OR u = '°C') AND TRY_CAST(v AS DOUBLE) IS NOT NULL) AS airTemperatureC,
+         arg_min(lower(v), lineNumber) FILTER (WHERE t = 'weather' AND v IS NOT NULL) AS weather,
+         CAST(count(*) AS BIGINT) AS readings
+    FROM meas WHERE eventID IS NOT NULL GROUP BY eventID) c ON c.eventID = v.eventID""")
+
 VISIT_PLAN_SHORTFALL_SQL = _with([EV, VISITS, ALIAS, AREA_V], """
   SELECT sampleAreaID, year, CAST(count(DISTINCT eventID) AS BIGINT) AS visits,
          CAST(24 - count(DISTINCT eventID) AS BIGINT) AS shortfall

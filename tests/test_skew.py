@@ -143,3 +143,29 @@ def test_observer_effort_equals_brute_force(spark):
     expected = {k: (v[0], v[1], v[2], v[3], len(v[4])) for k, v in expected.items()}
     assert got == expected
     assert got[("A", 2010)] == (3, 2, 150.0, 120.0, 2)
+
+
+def test_visit_conditions_take_first_parsable_reading(spark):
+    from avitrend.operators import conditions
+    from avitrend.sources.tables import MEASUREMENT_COLUMNS
+    visits = spark.createDataFrame([("V1",), ("V2",), ("V3",)], "eventID string")
+    # Made-up readings: a hot visit with many repeats, an unparsable first
+    # value, a wrong unit, a missing unit, padded and mixed-case text.
+    rows = [(i, f"M{i}", "V1", "wind speed", str(i % 8), "Beaufort") for i in range(10, 200)]
+    rows += [
+        (1, "M1", "V1", "tide height", "high", "cm"),
+        (2, "M2", "V1", "tide height", "120", "cm"),
+        (3, "M3", "V1", "water level", "40", "m"),
+        (4, "M4", "V1", "water level", "55", None),
+        (5, "M5", " V2 ", "weather", " Sunny ", None),
+        (6, "M6", "V2", "weather", "rain", None),
+        (7, "M7", "V2", "air temperature", "NA", "°C"),
+        (8, "M8", "NOVISIT", "tide height", "1", "cm"),
+    ]
+    m = spark.createDataFrame(rows, ddl(MEASUREMENT_COLUMNS))
+    got = {r.eventID: tuple(r)[1:] for r in conditions.visit_conditions(visits, m).collect()}
+    assert got == {
+        "V1": (120.0, 55.0, 2.0, None, None, 194),
+        "V2": (None, None, None, None, "sunny", 3),
+        "V3": (None, None, None, None, None, 0),
+    }
