@@ -11,9 +11,8 @@ order the library uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from avitrend.functions.text import clean_text
+from avitrend.functions.text import ASCII_BLANKS, MISSING_TEXT
 
 # Visit (event) columns and their types, in delivered order.
 EVENT_COLUMNS = [
@@ -87,16 +86,24 @@ def typed(df: DataFrame, columns: list[tuple[str, str]], clean: bool = True) ->
     """Select ``columns`` by name, cast them, and clean text columns.
 
     A declared column the input lacks is added as a typed null, so a
-    delivery that drops an optional column still loads.
+    delivery that drops an optional column still loads.  Cleaning is the
+    rule of :func:`avitrend.functions.clean_text` (ASCII blanks trimmed,
+    ``NA`` missing).  The projection is one ``selectExpr``, so loading a
+    wide table costs one plan step.
     """
     present = set(df.columns)
     exprs = []
     for name, dtype in columns:
-        c = F.col(name).cast(dtype) if name in present else F.lit(None).cast(dtype)
+        c = f"CAST(`{name}` AS {dtype})" if name in present else f"CAST(NULL AS {dtype})"
         if clean and dtype == "string":
-            c = clean_text(c)
-        exprs.append(c.alias(name))
-    return df.select(*exprs)
+            c = f"nullif(btrim({c}, '{_sql_text(ASCII_BLANKS)}'), '{_sql_text(MISSING_TEXT)}')"
+        exprs.append(f"{c} AS `{name}`")
+    return df.selectExpr(*exprs)
+
+
+def _sql_text(text: str) -> str:
+    """``text`` escaped for a single-quoted Spark SQL literal."""
+    return text.replace("\\", "\\\\").replace("'", "\\'").replace("\t", "\\t")
 
 
 def _load(spark: SparkSession, data_dir: str, name: str,

@@ -113,3 +113,16 @@ def test_observer_names_keep_parts_exactly(spark):
     rows = spark.createDataFrame([("A、B、",), ("A、、B",), ("",), (None,), (" A",)], "t string")
     got = [r.n for r in rows.select(observer_names("t").alias("n")).collect()]
     assert got == [["A", "B"], ["A", "", "B"], [], None, [" A"]]
+
+
+def test_typed_loader_cleans_like_clean_text(spark):
+    from avitrend.functions.text import clean_text
+    from avitrend.sources.tables import typed
+    texts = ["\tA b ", " NA ", "NA", "na", "", "  ", "it's", "a\\b", "　x　", None, "\tNA\t"]
+    raw = spark.createDataFrame([(t, str(i)) for i, t in enumerate(texts)], "t string, n string")
+    got = typed(raw, [("t", "string"), ("n", "bigint"), ("absent", "double")]).collect()
+    want = raw.select(clean_text("t").alias("t")).collect()
+    assert [r.t for r in got] == [r.t for r in want]
+    assert [r.n for r in got] == list(range(len(texts)))
+    assert all(r.absent is None for r in got)
+    assert [r.t for r in got][:3] == ["A b", None, None]
