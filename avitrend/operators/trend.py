@@ -126,7 +126,8 @@ def lineage_fragments(per_visit: DataFrame, keys: list[str],
         F.sum("counted").alias("_counted"),
         F.sum("pairs").alias("_pairs"),
         F.collect_list(piece).alias("_pieces"),
-    ).select(*keys, "_visits", "_total", "_counted", "_pairs",
+        F.collect_set("month").alias("_months"),
+    ).select(*keys, "_visits", "_total", "_counted", "_pairs", "_months",
              F.struct("_range", _joined_in_order("_pieces", "piece").alias("text"))
              .alias("_fragment"))
 
@@ -147,14 +148,16 @@ def group_trend(per_visit: DataFrame, with_lineage: bool = True,
                 F.sum("_counted").alias("_counted"),
                 F.sum("_pairs").alias("_pairs"),
                 F.collect_list("_fragment").alias("_pieces")]
+        months = F.array_distinct(F.flatten(F.collect_list("_months")))
     else:
         parts = per_visit
         aggs = [F.count(F.lit(1)).alias("yearSurveyCount"),
                 F.sum("total").alias("_total"),
                 F.sum("counted").alias("_counted"),
                 F.sum("pairs").alias("_pairs")]
-        if with_months:
-            aggs.append(F.size(F.collect_set("month")).cast("bigint").alias("numOfMonth"))
+        months = F.collect_set("month")
+    if with_months:
+        aggs.append(F.size(months).cast("bigint").alias("numOfMonth"))
     grouped = parts.groupBy(*keys).agg(*aggs)
     value = F.when(F.col("_counted") == F.col("_pairs"),
                    F.col("_total").cast("double") / F.col("yearSurveyCount").cast("double"))

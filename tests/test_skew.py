@@ -169,3 +169,14 @@ def test_visit_conditions_take_first_parsable_reading(spark):
         "V2": (None, None, None, None, "sunny", 3),
         "V3": (None, None, None, None, None, 0),
     }
+
+
+def test_months_through_fragments_equal_direct_count(spark, small_dir):
+    c = Census(spark, small_dir)
+    per_visit = trend.visit_taxon_totals(c.area_survey, c.records)
+    keys = trend.GROUP_KEYS
+    direct = spark_rows(trend.group_trend(per_visit, with_lineage=False, with_months=True)
+                        .select(*keys, "numOfMonth"))
+    fragments = spark_rows(trend.group_trend(per_visit, with_months=True, range_lines=5)
+                           .select(*keys, "numOfMonth"))
+    assert Counter(direct) == Counter(fragments)
