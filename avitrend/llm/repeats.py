@@ -39,7 +39,7 @@ LENGTH = 100
 MARK = 16
 
 #: Marks with more runs than this, and more than one in HOT_SHARE of all runs, are dealt out string by string.
-HOT_RUNS = 5_000
+HOT_RUNS = 20_000
 HOT_SHARE = 100_000
 
 #: Runs and pieces that a task gathers before it passes them on, and bytes sorted at one time.
@@ -142,13 +142,21 @@ def _cut_pieces(hot: frozenset[int]):
                 for mark, start, strings in zip(*(fields.field(c).to_pylist() for c in ("mark", "start", "strings"))):
                     some = [(mark, start, strings)] if mark not in hot else [
                         (xxhash.xxh64_intdigest(data[at:at + LENGTH]) - (1 << 63), at, 1) for at in range(start, start + strings)]
+                    gone = [place, version, start, 0]  # neighbouring repeats become one row
                     for mark_, at, count in some:
                         key, where = (mark_, count, data[at:at + count + LENGTH - 1]), (place, version, at)
                         other = first.setdefault(key, where)
-                        if other != where:
-                            earlier, later = sorted(((o[0], o[1], o[2]) for o in (other, where)))
-                            first[key] = earlier
-                            settled.append((None, *later, count, None))
+                        if other > where:
+                            first[key] = where
+                            settled.append((None, *other, count, None))
+                        elif other < where:
+                            if gone[2] + gone[3] != at:
+                                if gone[3]:
+                                    settled.append((None, *gone, None))
+                                gone[2:] = at, 0
+                            gone[3] += count
+                    if gone[3]:
+                        settled.append((None, *gone, None))
                 if len(first) + len(settled) > TASK_PIECES:
                     yield from passed_on()
         yield from passed_on()

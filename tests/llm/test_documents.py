@@ -69,7 +69,7 @@ def test_long_chains_become_one_component(spark):
     assert {tuple(r) for r in simhash.connected(links).select("node", "root").collect()} == {(i, 0) for i in range(1, 61)} | {(101, 100)}
 
 
-@pytest.mark.parametrize("hot", [5_000, 1])
+@pytest.mark.parametrize("hot", [20_000, 1])
 def test_repeat_summary(documents, texts, monkeypatch, hot):
     monkeypatch.setattr(repeats, "HOT_RUNS", hot)
     monkeypatch.setattr(repeats, "HOT_SHARE", 100_000 if hot > 1 else 10_000_000)
