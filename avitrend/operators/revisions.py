@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from avitrend.functions.text import clean_text
+
 COPY_RANK = "_copyRank"
 
 
@@ -50,31 +52,34 @@ def current_records(occurrences: DataFrame) -> DataFrame:
     return latest_versions(occurrences, "occurrenceID")
 
 
-def latest_with_copies(df: DataFrame, key: str, copies_col: str) -> DataFrame:
-    """Current version of each non-null ``key`` plus the number of its rows.
+def merge_revisions(current: DataFrame | None, incoming: DataFrame, key: str, columns: list[str],
+                    copies: str) -> DataFrame:
+    """Upsert delivered rows into a table of current versions.
 
-    The version and the count are each one aggregation by ``key`` with a
-    map-side partial step (top-1 and partial count), joined on ``key``; both
-    sides are already partitioned by it, so the join adds no shuffle and a
-    key with very many copies never reaches one task as a whole.
+    Per non-null ``key`` the latest of the current row and the incoming ones
+    stays, and ``copies`` counts all rows ever merged.  Deliveries may come in
+    any order.  One aggregation with a map-side step: one scan, one shuffle.
     """
-    copies = (df.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.count(F.lit(1)).alias(copies_col)))
-    return latest_versions(df, key).join(copies, key)
+    rows = incoming.where(F.col(key).isNotNull()).select(*columns, F.lit(1).cast("bigint").alias(copies))
+    if current is not None:
+        rows = rows.unionByName(current.select(*columns, copies))
+    newest = F.struct("modified", (-F.col("lineNumber")).alias("line"))  # null counts as least
+    values = F.struct(*(c for c in columns if c != key))
+    return (rows.groupBy(key).agg(F.max_by(values, newest).alias("_latest"), F.sum(copies).alias(copies))
+            .select(key, "_latest.*", copies).select(*columns, copies))
 
 
-def event_latest_revision(events: DataFrame) -> DataFrame:
+def event_latest_revision(events: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Current version of each visit with the number of delivered copies."""
-    return latest_with_copies(events, "eventID", "copies").select(
-        "eventID", "lineNumber", "locationID", "eventDate", "samplingEffort",
-        "modified", "copies")
+    return merge_revisions(current, events, "eventID", [
+        "eventID", "lineNumber", "locationID", "eventDate", "samplingEffort", "modified"], "copies")
 
 
-def occurrence_latest_revision(occurrences: DataFrame) -> DataFrame:
+def occurrence_latest_revision(occurrences: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Current version of each taxon record with its number of revisions."""
-    return latest_with_copies(occurrences, "occurrenceID", "revisions").select(
+    return merge_revisions(current, occurrences, "occurrenceID", [
         "occurrenceID", "lineNumber", "eventID", "recordedBy", "individualCount",
-        "scientificName", "vernacularName", "modified", "revisions")
+        "scientificName", "vernacularName", "modified"], "revisions")
 
 
 def visit_quarantine(events: DataFrame) -> DataFrame:
@@ -111,12 +116,21 @@ def event_key_violations(events: DataFrame) -> DataFrame:
             .where(F.col("eventID").isNull() | (F.col("rows") > 1)))
 
 
-def merge_latest(current: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Upsert ``incoming`` rows into a table of current versions.
+def record_quarantine(delivered: DataFrame, visits: DataFrame) -> DataFrame:
+    """Delivered taxon record rows that the trend does not count, with the reason.
 
-    The result holds, per key, whichever of the existing current row and the
-    incoming rows wins the version order, so merging deliveries in any order
-    or more than once gives the same table.
+    The first that applies: ``'null occurrenceID'``, ``'superseded'`` by another
+    row of the same record, or ``'no visit'`` when the record names no current
+    visit.  Values are returned as delivered.
     """
-    cols = current.columns
-    return latest_versions(current.unionByName(incoming.select(*cols)), key)
+    rows = delivered.select("lineNumber", "occurrenceID", "eventID", "individualCount", "modified",
+                            clean_text("occurrenceID").alias("_id"), clean_text("eventID").alias("_visit"))
+    winners = latest_versions(rows.select("_id", "lineNumber", "modified"), "_id").select(
+        "_id", F.col("lineNumber").alias("_winnerLine"))
+    known = visits.select(F.col("eventID").alias("_visit"), F.lit(True).alias("_known"))
+    reason = (F.when(F.col("_id").isNull(), "null occurrenceID")
+              .when(F.col("lineNumber") != F.col("_winnerLine"), "superseded")
+              .when(F.col("_known").isNull(), "no visit"))
+    return (rows.join(winners, "_id", "left").join(known, "_visit", "left").withColumn("reason", reason)
+            .where(F.col("reason").isNotNull())
+            .select("lineNumber", "occurrenceID", "eventID", "individualCount", "reason"))

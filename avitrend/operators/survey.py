@@ -185,27 +185,22 @@ def site_first_seen(events: DataFrame) -> DataFrame:
         "seenOrder", F.row_number().over(Window.orderBy("firstLine", "locationID")))
 
 
-def habitat_by_first_seen(events: DataFrame, labels: DataFrame) -> DataFrame:
-    """Give the n-th distinct site in file order the n-th positional label.
+def habitat_by_first_seen(events: DataFrame, habitats: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give the n-th listed site in file order the n-th positional label.
 
-    When the number of sites differs from the number of labels the
-    assignment is meaningless, and the result has no rows.  Use
-    :func:`check_habitat_labels` to fail loudly instead.
+    Sites are compared in upper case and listed where ``habitats`` holds them;
+    others keep null.  The query fails when the number of listed sites differs
+    from the number of labels, since every label could then be a wrong one.
     """
-    sites = site_first_seen(events)
-    n_sites = sites.agg(F.count(F.lit(1)).alias("_sites"))
-    n_labels = labels.agg(F.count(F.lit(1)).alias("_labels"))
-    matched = n_sites.join(n_labels, F.col("_sites") == F.col("_labels"), "inner") \
-        .select(F.lit(True).alias("_ok"))
-    return (sites.join(labels, sites["seenOrder"] == labels["position"], "inner")
-            .join(matched, how="left_semi", on=F.lit(True))
-            .select("locationID", F.col("position").cast("int").alias("position"),
-                    "targetHabitatScope"))
-
-
-def check_habitat_labels(events: DataFrame, labels: DataFrame) -> None:
-    """Raise ``ValueError`` when site and positional label counts differ."""
-    n_sites = site_first_seen(events).count()
-    n_labels = labels.count()
-    if n_sites != n_labels:
-        raise ValueError(f"{n_sites} distinct sites but {n_labels} habitat labels")
+    sites = (events.where(F.col("locationID").isNotNull()).groupBy(F.upper("locationID").alias("locationID"))
+             .agg(F.min("lineNumber").alias("_first")))
+    listed = habitats.select(F.upper("locationID").alias("locationID")).distinct()
+    numbered = sites.join(listed, "locationID", "left_semi").select(
+        "locationID", F.row_number().over(Window.orderBy("_first", "locationID")).alias("position"))
+    counts = numbered.agg(F.count(F.lit(1)).alias("_sites")).crossJoin(labels.agg(F.count(F.lit(1)).alias("_labels")))
+    checked = F.when(F.col("_sites") == F.col("_labels"), F.col("position")).otherwise(
+        F.raise_error(F.format_string("%d listed sites but %d habitat labels", "_sites", "_labels")).cast("int"))
+    return (sites.select("locationID").join(numbered, "locationID", "left").crossJoin(counts)
+            .select("locationID", checked.alias("position"))
+            .join(labels.select("position", "targetHabitatScope"), "position", "left")
+            .select("locationID", "position", "targetHabitatScope"))

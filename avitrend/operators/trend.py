@@ -268,11 +268,16 @@ def trend_metadata(grouped: DataFrame, project_name: str) -> DataFrame:
 
 
 def trend_table(survey: DataFrame, records: DataFrame, rules: DataFrame | None,
-                project_name: str) -> DataFrame:
-    """The full trend table; ``rules=None`` keeps the area code as site label."""
+                project_name: str, with_lineage: bool = True) -> DataFrame:
+    """The full trend table; ``rules=None`` keeps the area code as site label.
+
+    Without lineage ``rawEventID`` is null and no visit IDs are gathered.
+    """
     if rules is not None:
         survey = label_visits(survey, rules)
-    grouped = group_trend(visit_taxon_totals(survey, records))
+    grouped = group_trend(visit_taxon_totals(survey, records), with_lineage)
+    if not with_lineage:
+        grouped = grouped.withColumn("rawEventID", F.lit(None).cast("string"))
     trend = trend_metadata(grouped, project_name)
     if rules is not None:
         trend = trend.withColumn("verbatimSiteNames", F.col("siteLabel"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from avitrend.constants import DEFAULT_PROJECT_NAME
 from avitrend.operators import revisions, survey, trend
 from avitrend.session import materialize
-from avitrend.sources import tables
+from avitrend.sources import delimited, tables
 
 
 class Census:
@@ -17,25 +18,34 @@ class Census:
 
     Every attribute is a lazy DataFrame; nothing runs until an action.
     Reusing one object inside a job lets Spark reuse identical shuffles.
+
+    With ``text_separator`` the visits, records and measurements are read from
+    ``event.txt``, ``occurrence.txt`` and ``measurement.txt`` in the folder.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str,
-                 project_name: str = DEFAULT_PROJECT_NAME):
+                 project_name: str = DEFAULT_PROJECT_NAME, text_separator: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.project_name = project_name
+        self.text_separator = text_separator
+
+    def _delivered(self, name: str, from_text, from_parquet) -> DataFrame:
+        if self.text_separator is None:
+            return from_parquet(self.spark, self.data_dir)
+        return from_text(self.spark, f"{self.data_dir.rstrip('/')}/{name}.txt", self.text_separator)
 
     @cached_property
     def events(self) -> DataFrame:
-        return tables.load_events(self.spark, self.data_dir)
+        return self._delivered("event", delimited.read_delimited_events, tables.load_events)
 
     @cached_property
     def occurrences(self) -> DataFrame:
-        return tables.load_occurrences(self.spark, self.data_dir)
+        return self._delivered("occurrence", delimited.read_delimited_occurrences, tables.load_occurrences)
 
     @cached_property
     def measurements(self) -> DataFrame:
-        return tables.load_measurements(self.spark, self.data_dir)
+        return self._delivered("measurement", delimited.read_delimited_measurements, tables.load_measurements)
 
     @cached_property
     def aliases(self) -> DataFrame:
@@ -80,18 +90,21 @@ class Census:
         """
         return survey.area_visits(self.visits, self.aliases)
 
-    def trend(self, with_history: bool = True) -> DataFrame:
+    def trend(self, with_history: bool = True, with_lineage: bool = True) -> DataFrame:
         rules = self.history if with_history else None
-        return trend.trend_table(self.area_survey, self.records, rules, self.project_name)
+        return trend.trend_table(self.area_survey, self.records, rules, self.project_name, with_lineage)
 
-    def stored_trend(self, with_history: bool = False) -> DataFrame:
+    def stored_trend(self, with_history: bool = False, with_lineage: bool = True) -> DataFrame:
         """The trend table written once to the checkpoint folder and read back.
 
         Series and panel jobs read the trend table several times (counts,
         baselines, axes, values); reading it from files keeps the raw-table
-        shuffles to one run.
+        shuffles to one run.  Without lineage no visit IDs are gathered or
+        stored, and ``rawEventID`` is null.
         """
-        key = f"_stored_trend_{with_history}"
+        key = f"_stored_trend_{with_history}_{with_lineage}"
         if key not in self.__dict__:
-            self.__dict__[key] = materialize(self.trend(with_history), "trend")
-        return self.__dict__[key]
+            rows = self.trend(with_history, with_lineage)
+            self.__dict__[key] = materialize(rows if with_lineage else rows.drop("rawEventID"), "trend")
+        stored = self.__dict__[key]
+        return stored if with_lineage else stored.withColumn("rawEventID", F.lit(None).cast("string"))

@@ -29,6 +29,9 @@ from avitrend.operators import (
     trend,
 )
 from avitrend.plans.census import Census
+from avitrend.session import materialize, scratch_path
+from avitrend.sources import tables
+from avitrend.sources.delimited import read_delimited_export
 
 
 # Loads -------------------------------------------------------------------
@@ -70,6 +73,12 @@ def visit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.visit_quarantine(Census(spark, data_dir).events)
 
 
+def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxon record rows that the trend does not count, with the reason."""
+    delivered = tables.read_table(spark, data_dir, "dwc_occurrence", tables.OCCURRENCE_COLUMNS)
+    return revisions.record_quarantine(delivered, Census(spark, data_dir).visits)
+
+
 def empty_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current visits with no taxon record."""
     c = Census(spark, data_dir)
@@ -170,9 +179,9 @@ def site_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def habitat_by_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positional habitat labels given to sites in first-seen order."""
+    """Positional habitat labels given to listed sites in first-seen order."""
     c = Census(spark, data_dir)
-    return survey.habitat_by_first_seen(c.events, c.habitat_labels)
+    return survey.habitat_by_first_seen(c.events, c.habitats, c.habitat_labels)
 
 
 def area_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,19 +247,19 @@ def area_year_site_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxon_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct recorded years per common name and area."""
-    return coverage.taxon_year_coverage(Census(spark, data_dir).trend(False))
+    return coverage.taxon_year_coverage(Census(spark, data_dir).trend(False, with_lineage=False))
 
 
 def eligible_series(spark: SparkSession, data_dir: str,
                     min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """Series with enough trend rows to chart."""
-    return coverage.eligible_series(Census(spark, data_dir).trend(False), min_records)
+    return coverage.eligible_series(Census(spark, data_dir).trend(False, with_lineage=False), min_records)
 
 
 def ineligible_series(spark: SparkSession, data_dir: str,
                       min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """Series too thin to chart."""
-    return coverage.ineligible_series(Census(spark, data_dir).trend(False), min_records)
+    return coverage.ineligible_series(Census(spark, data_dir).trend(False, with_lineage=False), min_records)
 
 
 def year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,12 +278,12 @@ def area_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest index of each series."""
-    return coverage.series_peak(Census(spark, data_dir).trend(False))
+    return coverage.series_peak(Census(spark, data_dir).trend(False, with_lineage=False))
 
 
 def area_richness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct common names per area and year."""
-    return coverage.area_richness(Census(spark, data_dir).trend(False))
+    return coverage.area_richness(Census(spark, data_dir).trend(False, with_lineage=False))
 
 
 def approx_area_richness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +294,7 @@ def approx_area_richness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_index_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of the index per common name."""
-    return coverage.approx_index_quantiles(Census(spark, data_dir).trend(False))
+    return coverage.approx_index_quantiles(Census(spark, data_dir).trend(False, with_lineage=False))
 
 
 # Series and panel ------------------------------------------------------------
@@ -293,7 +302,7 @@ def approx_index_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_year_spine(spark: SparkSession, data_dir: str,
                       min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """Eligible series x years of the trend table."""
-    return series.series_year_spine(Census(spark, data_dir).stored_trend(), min_records)
+    return series.series_year_spine(Census(spark, data_dir).stored_trend(with_lineage=False), min_records)
 
 
 def series_gap_fill(spark: SparkSession, data_dir: str,
@@ -305,25 +314,25 @@ def series_gap_fill(spark: SparkSession, data_dir: str,
 def series_baseline(spark: SparkSession, data_dir: str,
                     min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """Baseline year and value of each eligible series."""
-    return series.series_baseline(Census(spark, data_dir).stored_trend(), min_records)
+    return series.series_baseline(Census(spark, data_dir).stored_trend(with_lineage=False), min_records)
 
 
 def relative_index(spark: SparkSession, data_dir: str,
                    min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """Eligible series rebased to their baseline year."""
-    return series.relative_index(Census(spark, data_dir).stored_trend(), min_records)
+    return series.relative_index(Census(spark, data_dir).stored_trend(with_lineage=False), min_records)
 
 
 def gap_years(spark: SparkSession, data_dir: str,
               min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """Years filled with zero inside eligible series."""
-    return series.gap_years(Census(spark, data_dir).stored_trend(), min_records)
+    return series.gap_years(Census(spark, data_dir).stored_trend(with_lineage=False), min_records)
 
 
 def rising_falling_areas(spark: SparkSession, data_dir: str,
                          min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """Per common name, the areas trending up and down."""
-    return series.rising_falling_areas(Census(spark, data_dir).stored_trend(), min_records)
+    return series.rising_falling_areas(Census(spark, data_dir).stored_trend(with_lineage=False), min_records)
 
 
 def trend_panel(spark: SparkSession, data_dir: str, taxa: Iterable[str] | None = None,
@@ -335,7 +344,7 @@ def trend_panel(spark: SparkSession, data_dir: str, taxa: Iterable[str] | None =
 def placeholder_series(spark: SparkSession, data_dir: str,
                        min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """All-zero panel rows of series too thin to chart."""
-    return series.placeholder_series(Census(spark, data_dir).stored_trend(), min_records)
+    return series.placeholder_series(Census(spark, data_dir).stored_trend(with_lineage=False), min_records)
 
 
 def above_baseline(spark: SparkSession, data_dir: str,
@@ -347,7 +356,7 @@ def above_baseline(spark: SparkSession, data_dir: str,
 
 def panel_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest rebased percentage of each taxon's panel."""
-    return series.panel_peak(series.trend_panel(Census(spark, data_dir).stored_trend()))
+    return series.panel_peak(series.trend_panel(Census(spark, data_dir).stored_trend(with_lineage=False)))
 
 
 def most_recorded_series(trend_rows: DataFrame) -> DataFrame:
@@ -364,39 +373,64 @@ def series_trend(spark: SparkSession, data_dir: str, taxon: str | None = None,
                  area: str | None = None,
                  min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """One filled, rebased series; defaults to the most recorded series."""
-    rows = Census(spark, data_dir).stored_trend()
+    c = Census(spark, data_dir)
+    rows = c.stored_trend(with_lineage=False)
     if taxon is not None and area is not None:
-        return series.series_trend(rows, taxon, area, min_records)
-    return series.series_rows(rows, most_recorded_series(rows), min_records)
+        return _with_lineage(c, series.series_trend(rows, taxon, area, min_records))
+    return _with_lineage(c, series.series_rows(rows, most_recorded_series(rows), min_records))
 
 
 def taxon_panel_slice(spark: SparkSession, data_dir: str, taxon: str | None = None,
                       min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """The panel of one taxon; defaults to the most recorded common name."""
-    rows = Census(spark, data_dir).stored_trend()
+    c = Census(spark, data_dir)
+    rows = c.stored_trend(with_lineage=False)
     if taxon is not None:
-        return series.trend_panel(rows, [taxon], min_records)
+        return _with_lineage(c, series.trend_panel(rows, [taxon], min_records))
     chosen = most_recorded_series(rows).select(F.col("vernacularName").alias("_name"))
     panel = series.trend_panel(rows, None, min_records)
-    return panel.join(chosen, panel["vernacularName"] == chosen["_name"], "left_semi")
+    return _with_lineage(c, panel.join(chosen, panel["vernacularName"] == chosen["_name"], "left_semi"))
+
+
+def _with_lineage(c: Census, chosen: DataFrame) -> DataFrame:
+    """Fill in ``rawEventID`` for few series; visit IDs of other taxa are not gathered."""
+    chosen = materialize(chosen, "chosen-series")
+    names = chosen.select("vernacularName").distinct()
+    lineage = trend.event_lineage(c.area_survey, c.records.join(names, "vernacularName", "left_semi"))
+    same = F.lit(True)
+    for key in trend.GROUP_KEYS:
+        same = same & chosen[key].eqNullSafe(lineage[key])
+    return chosen.join(lineage, same, "left").select(
+        *(lineage[name] if name == "rawEventID" else chosen[name] for name in chosen.columns))
 
 
 # Publication ----------------------------------------------------------------
 
+def _exported(rows: DataFrame, write, path: str | None) -> DataFrame:
+    """Write an export into the new folder ``path`` and read it back."""
+    path = path or scratch_path(rows.sparkSession, "export")
+    write(rows, path)
+    return read_delimited_export(rows.sparkSession, path, rows.schema)
+
+
 def times_export(spark: SparkSession, data_dir: str,
-                 project_name: str = DEFAULT_PROJECT_NAME) -> DataFrame:
-    """The published times table, ordered by year, area and Latin name."""
-    rows = Census(spark, data_dir, project_name).trend()
-    return publish.times_table(rows).orderBy(*publish.times_order())
+                 project_name: str = DEFAULT_PROJECT_NAME, path: str | None = None) -> DataFrame:
+    """Write the times table as text, ordered by year, area and Latin name; return its rows.
+
+    ``path`` is a new folder, by default one below the checkpoint folder.
+    """
+    rows = Census(spark, data_dir, project_name).trend(with_lineage=False)
+    return _exported(publish.times_table(rows), publish.write_times, path)
 
 
-def site_export(spark: SparkSession, data_dir: str, distinct: bool = False) -> DataFrame:
-    """The published site table."""
+def site_export(spark: SparkSession, data_dir: str, distinct: bool = False,
+                path: str | None = None) -> DataFrame:
+    """Write the site table as text and return its rows."""
     c = Census(spark, data_dir)
-    return publish.site_table(c.area_survey, c.visits, distinct)
+    return _exported(publish.site_table(c.area_survey, c.visits, distinct), publish.write_sites, path)
 
 
-def bridge_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published visit-record bridge table."""
+def bridge_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the visit-record bridge table as text and return its rows."""
     c = Census(spark, data_dir)
-    return publish.bridge_table(c.area_survey, c.records)
+    return _exported(publish.bridge_table(c.area_survey, c.records), publish.write_bridge, path)

@@ -378,11 +378,23 @@ SITE_FIRST_SEEN_SQL = _with([EV], """
         FROM ev WHERE locationID IS NOT NULL GROUP BY locationID)""")
 
 HABITAT_BY_FIRST_SEEN_SQL = _with([EV], """
-  SELECT s.locationID, l.position, l.targetHabitatScope FROM (
-    SELECT locationID, row_number() OVER (ORDER BY min(lineNumber), locationID) AS seenOrder
-    FROM ev WHERE locationID IS NOT NULL GROUP BY locationID) s
-  JOIN habitat_label l ON l.position = s.seenOrder
-  WHERE (SELECT count(DISTINCT locationID) FROM ev) = (SELECT count(*) FROM habitat_label)""")
+  SELECT s.site AS locationID, CAST(n.position AS INTEGER) AS position, l.targetHabitatScope
+  FROM (SELECT DISTINCT upper(locationID) AS site FROM ev WHERE locationID IS NOT NULL) s
+  LEFT JOIN (SELECT upper(locationID) AS site,
+                    row_number() OVER (ORDER BY min(lineNumber), upper(locationID)) AS position
+             FROM ev WHERE upper(locationID) IN (SELECT upper(trim(locationID)) FROM site_habitat)
+             GROUP BY upper(locationID)) n ON n.site = s.site
+  LEFT JOIN habitat_label l ON l.position = n.position""")
+
+RECORD_QUARANTINE_SQL = _with([EV, OC, VISITS, RECS], """
+  SELECT lineNumber, d.occurrenceID, d.eventID, d.individualCount, reason FROM (
+    SELECT o.lineNumber,
+           CASE WHEN o.occurrenceID IS NULL THEN 'null occurrenceID'
+                WHEN r.lineNumber IS NULL THEN 'superseded'
+                WHEN v.eventID IS NULL THEN 'no visit' END AS reason
+    FROM oc o LEFT JOIN recs r ON r.lineNumber = o.lineNumber
+    LEFT JOIN visits v ON v.eventID = o.eventID) JOIN dwc_occurrence d USING (lineNumber)
+  WHERE reason IS NOT NULL""")
 
 AREA_YEAR_COVERAGE_SQL = _with([EV, VISITS, ALIAS, AREA_V], """
   SELECT sampleAreaID,

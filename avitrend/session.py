@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from avitrend.sources.files import Files
+
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
@@ -72,8 +74,10 @@ def materialize(df, purpose: str):
 
     Cuts the lineage of a table that a job reads several times, so its
     shuffles run once and a lost executor recomputes from the files.  Parquet
-    keeps later reads to the columns each use needs.
+    keeps later reads to the columns each use needs.  The copy is removed when
+    the session's process ends.
     """
     path = scratch_path(df.sparkSession, purpose)
+    Files(df.sparkSession, path).delete_at_exit(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -7,8 +7,7 @@ partial output, a restart writes a new attempt instead of appending to an old
 one, and a rerun that finds a marker for the same input skips the write.
 Nothing is ever deleted: abandoned attempt folders are simply not referenced.
 
-File system access goes through :mod:`pyarrow.fs`, which understands local
-paths and the object stores and HDFS URIs a cluster uses.
+Files are reached through Hadoop, so outputs may lie in any store Spark writes.
 """
 
 from __future__ import annotations
@@ -16,33 +15,31 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
-from pyarrow import fs as pafs
-
-MARKER_DIR = "_commits"
+from pyspark.sql import SparkSession
 
+from avitrend.sources.files import Files
 
-def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
+MARKER_DIR = "_commits"
 
 
 def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
-def input_fingerprint(paths: Iterable[str], params: dict) -> str:
-    """Short hash of input file names, sizes, change times and parameters."""
+def input_fingerprint(spark: SparkSession, paths: Iterable[str], params: dict) -> str:
+    """Short hash of input file names, sizes, change times and parameters.
+
+    Each folder of input files is listed once.
+    """
     h = hashlib.sha256()
-    for p in sorted(set(paths)):
-        h.update(p.encode())
-        try:
-            fsys, local = _filesystem(p)
-            info = fsys.get_file_info(local)
-            h.update(f"{info.size}:{info.mtime_ns}".encode())
-        except (OSError, ValueError):
-            pass
+    folders: dict[str, dict[str, str]] = {}
+    for path in sorted(set(paths)):
+        folder, _, name = path.rpartition("/")
+        if folder not in folders:
+            folders[folder] = Files(spark, folder).list(unquote(folder))
+        h.update(f"{path} {folders[folder][unquote(name)]}\n".encode())
     h.update(json.dumps(params, sort_keys=True, default=str).encode())
     return h.hexdigest()[:16]
 
@@ -50,21 +47,14 @@ def input_fingerprint(paths: Iterable[str], params: dict) -> str:
 class CommittedOutput:
     """One named output below ``root`` with committed attempts."""
 
-    def __init__(self, root: str, name: str):
+    def __init__(self, spark: SparkSession, root: str, name: str):
         self.base = _join(root, name)
-        self.fs, self.local_base = _filesystem(self.base)
+        self.files = Files(spark, root)
 
     def _markers(self) -> list[dict]:
-        sel = pafs.FileSelector(_join(self.local_base, MARKER_DIR), allow_not_found=True)
-        markers = []
-        for info in self.fs.get_file_info(sel):
-            if not info.base_name.endswith(".json"):
-                continue
-            try:
-                with self.fs.open_input_stream(info.path) as f:
-                    markers.append(json.loads(f.read().decode()))
-            except (OSError, ValueError):
-                continue
+        folder = _join(self.base, MARKER_DIR)
+        markers = [json.loads(self.files.read(_join(folder, name)))
+                   for name in self.files.list(folder) if name.endswith(".json")]
         return sorted(markers, key=lambda m: m.get("sequence", -1))
 
     def committed(self, run_id: str) -> dict | None:
@@ -78,9 +68,7 @@ class CommittedOutput:
         return markers[-1] if markers else None
 
     def _next_attempt(self, run_id: str) -> str:
-        run_dir = _join(self.local_base, f"run={run_id}")
-        sel = pafs.FileSelector(run_dir, allow_not_found=True)
-        taken = {i.base_name for i in self.fs.get_file_info(sel)}
+        taken = self.files.list(_join(self.base, f"run={run_id}"))
         n = 1
         while f"attempt={n}" in taken:
             n += 1
@@ -100,8 +88,6 @@ class CommittedOutput:
         previous = self.latest()
         marker = {"run": run_id, "path": _join(self.base, rel), "rows": int(rows),
                   "sequence": (previous or {}).get("sequence", 0) + 1, **(info or {})}
-        self.fs.create_dir(_join(self.local_base, MARKER_DIR), recursive=True)
         name = f"{marker['sequence']:08d}-{run_id}.json"
-        with self.fs.open_output_stream(_join(self.local_base, MARKER_DIR, name)) as f:
-            f.write(json.dumps(marker).encode())
+        self.files.write(_join(self.base, MARKER_DIR, name), json.dumps(marker))
         return marker

@@ -67,16 +67,19 @@ def start_survey_ingest(spark: SparkSession, occurrences: DataFrame, aliases: Da
 
 def current_survey(spark: SparkSession, state_dir: str) -> DataFrame:
     """The survey table: current version of each visit in the version log."""
-    log = spark.read.parquet(_paths(state_dir)["versions"]).dropDuplicates(["lineNumber"])
+    log = spark.read.parquet(_paths(state_dir)["versions"])
     return revisions.latest_versions(log, "eventID").select(*survey.SURVEY_COLUMNS)
 
 
 def ingest_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Visit rows the streamed survey leaves out, with the reason."""
+    """Visit rows the streamed survey leaves out, with the reason.
+
+    Rows that agree in every column, as those of a replayed batch do, count once.
+    """
     paths = _paths(state_dir)
-    log = spark.read.parquet(paths["versions"]).dropDuplicates(["lineNumber"])
+    log = spark.read.parquet(paths["versions"]).distinct()
     ranked = log.withColumn("_rank", F.row_number().over(revisions.version_order("eventID")))
     superseded = ranked.where(F.col("_rank") > 1).select(
         "lineNumber", "eventID", F.lit("superseded").alias("reason"))
-    nulls = spark.read.parquet(paths["quarantine"]).dropDuplicates(["lineNumber"])
+    nulls = spark.read.parquet(paths["quarantine"]).distinct()
     return nulls.unionByName(superseded)

@@ -90,9 +90,9 @@ def test_event_duration(spark):
 
 
 def test_composite_key_writes_missing_parts(spark):
-    df = spark.createDataFrame([(2010, "D1", "鳥"), (None, "D1", None)], "y int, a string, n string")
+    df = spark.createDataFrame([(2010, "B4", "鳥"), (None, "B4", None)], "y int, a string, n string")
     got = [r[0] for r in df.select(composite_key("y", "a", "n")).collect()]
-    assert got == ["2010_D1_鳥", "NA_D1_NA"]
+    assert got == ["2010_B4_鳥", "NA_B4_NA"]
 
 
 def test_not_in_is_never_null(spark):

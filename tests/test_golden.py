@@ -34,7 +34,7 @@ def test_survey_rows(census):
 
 def test_survey_columns_and_constants(census):
     row = census["survey"].select(*survey.SURVEY_COLUMNS).where("eventID = 'e07'").first()
-    assert row.verbatimSiteNames == "J2" and row.sampleAreaID == "J2"
+    assert row.verbatimSiteNames == "M7" and row.sampleAreaID == "M7"
     assert (row.targetTaxonomicScope, row.excludedTaxonomicScope) == ("Aves", "Passeriformes")
     assert (row.eventDurationUnit, row.samplingEffortUnit) == ("minutes", "observer-minutes")
     assert row.excludedHabitatScope is None
@@ -49,8 +49,8 @@ def test_trend_rows(census):
 
 
 def test_trend_constants(census):
-    row = census["trend"].where("year = 2011 AND sampleAreaID = 'D1'").first()
-    assert row.trendEventID == "2011_D1" and row.timeID == "D1_一號鳥"
+    row = census["trend"].where("year = 2011 AND sampleAreaID = 'B4'").first()
+    assert row.trendEventID == "2011_B4" and row.timeID == "B4_一號鳥"
     assert row.projectName == PROJECT and row.trendIndexType == "Individual"
     assert row.trendTaxonRank == "species"
 
@@ -58,13 +58,13 @@ def test_trend_constants(census):
 def test_coverage_counts(census):
     years = {r.sampleAreaID: r.n_year
              for r in coverage.area_year_coverage(census["area"]).collect()}
-    assert years == {"D1": 4, "J2": 4, "E3": 3}
+    assert years == {"B4": 4, "M7": 4, "S2": 3}
     taxa = {(r.vernacularName, r.sampleAreaID): r.n_year
             for r in coverage.taxon_year_coverage(census["trend"]).collect()}
-    assert taxa == {("一號鳥", "D1"): 4, ("一號鳥", "J2"): 4, ("一號鳥", "E3"): 2,
-                    ("二號鳥", "D1"): 1, (None, "E3"): 1}
+    assert taxa == {("一號鳥", "B4"): 4, ("一號鳥", "M7"): 4, ("一號鳥", "S2"): 2,
+                    ("二號鳥", "B4"): 1, (None, "S2"): 1}
     eligible = {(r.timeID, r.N) for r in coverage.eligible_series(census["trend"]).collect()}
-    assert eligible == {("D1_一號鳥", 4), ("J2_一號鳥", 4)}
+    assert eligible == {("B4_一號鳥", 4), ("M7_一號鳥", 4)}
     roster = census["area"].select("year", "sampleAreaID").distinct().count()
     assert roster == 11
 
@@ -75,23 +75,23 @@ def test_panel(census):
            for r in panel.collect()}
     assert got == golden.EXPECTED_PANEL
     above = {(r.sampleAreaID, r.year) for r in series.above_baseline(panel).collect()}
-    assert above == {("D1", 2011), ("J2", 2013)}
+    assert above == {("B4", 2011), ("M7", 2013)}
     assert series.panel_peak(panel).first().peakPercentage == 250.0
 
 
 def test_thin_series_rows_are_marked(census):
     panel = series.trend_panel(census["trend"], ["一號鳥"])
-    e3 = panel.where("sampleAreaID = 'E3'").collect()
+    e3 = panel.where("sampleAreaID = 'S2'").collect()
     assert all(r.trendEventID is None and r.scientificName is None for r in e3)
-    d1_gap = panel.where("sampleAreaID = 'D1' AND year = 2012").first()
-    assert d1_gap.trendEventID == "2012_D1" and d1_gap.rawEventID is None
+    d1_gap = panel.where("sampleAreaID = 'B4' AND year = 2012").first()
+    assert d1_gap.trendEventID == "2012_B4" and d1_gap.rawEventID is None
 
 
 def test_single_series_equals_panel_slice(census):
-    one = series.series_trend(census["trend"], "一號鳥", "J2")
-    slice_ = series.trend_panel(census["trend"], ["一號鳥"]).where("sampleAreaID = 'J2'")
+    one = series.series_trend(census["trend"], "一號鳥", "M7")
+    slice_ = series.trend_panel(census["trend"], ["一號鳥"]).where("sampleAreaID = 'M7'")
     assert Counter(one.collect()) == Counter(slice_.collect())
-    assert series.series_trend(census["trend"], "一號鳥", "E3").count() == 0
+    assert series.series_trend(census["trend"], "一號鳥", "S2").count() == 0
 
 
 def test_exports(census):
@@ -105,14 +105,13 @@ def test_exports(census):
 
 
 def test_positional_habitats(spark, census):
-    got = {r.locationID: r.targetHabitatScope
-           for r in survey.habitat_by_first_seen(census["events"],
-                                                 golden.habitat_labels(spark)).collect()}
-    assert got == dict(golden.SITE_HABITATS)
-    short = survey.habitat_by_first_seen(census["events"], golden.habitat_labels(spark, 5))
-    assert short.count() == 0
-    with pytest.raises(ValueError):
-        survey.check_habitat_labels(census["events"], golden.habitat_labels(spark, 5))
+    events = census["events"].unionByName(
+        census["events"].limit(1).withColumns({"locationID": F.lit("zz9"), "lineNumber": F.lit(-5).cast("long")}))
+    labels, sites = golden.habitat_labels(spark), golden.habitats(spark)
+    got = {r.locationID: r.targetHabitatScope for r in survey.habitat_by_first_seen(events, sites, labels).collect()}
+    assert got == {**dict(golden.SITE_HABITATS), "ZZ9": None}
+    with pytest.raises(Exception, match="6 listed sites but 5 habitat labels"):
+        survey.habitat_by_first_seen(events, sites, golden.habitat_labels(spark, 5)).collect()
 
 
 def test_all_zero_eligible_series_has_no_baseline(spark):
@@ -145,11 +144,11 @@ def test_shared_common_name_counts_rows(spark):
 
 def test_overlapping_history_rules(spark, census):
     rules = golden.history(spark).unionByName(spark.createDataFrame(
-        [(8, "D1", 2013, 2013, "D1A-east")], golden.history(spark).schema))
+        [(8, "B4", 2013, 2013, "B4A-east")], golden.history(spark).schema))
     rows = trend.trend_table(census["area"], census["records"], rules, PROJECT)
     assert rows.count() == 12
-    assert rows.where("year = 2013 AND sampleAreaID = 'D1'").first().verbatimSiteNames \
-        == "D1A-east"
+    assert rows.where("year = 2013 AND sampleAreaID = 'B4'").first().verbatimSiteNames \
+        == "B4A-east"
 
 
 def test_key_violations_and_quarantine(spark):

@@ -38,9 +38,9 @@ def _events(spark):
         rows.append((i, "H1", "J1", "2010/5/1", "60 observer-minutes", 1.0, "ha",
                      None, None, None, None, T0 + dt.timedelta(days=1 if i == 17 else 0)))
     rows += [
-        (40, "V2", "D1", "2010/6/1", "30", 1.0, "ha", None, None, None, None, T0),
-        (41, None, "D1", "2010/6/2", "30", 1.0, "ha", None, None, None, None, T0),
-        (42, "V3", "J2A", "2011/6/2", "", 1.0, "ha", None, None, None, None, None),
+        (40, "V2", "B4", "2010/6/1", "30", 1.0, "ha", None, None, None, None, T0),
+        (41, None, "B4", "2010/6/2", "30", 1.0, "ha", None, None, None, None, T0),
+        (42, "V3", "M7A", "2011/6/2", "", 1.0, "ha", None, None, None, None, None),
     ]
     return spark.createDataFrame(rows, ddl(EVENT_COLUMNS))
 
@@ -61,7 +61,7 @@ def _occurrences(spark):
 
 
 def _aliases(spark):
-    return spark.createDataFrame([("J2A", "J2")], "locationID string, sampleAreaID string")
+    return spark.createDataFrame([("M7A", "M7")], "locationID string, sampleAreaID string")
 
 
 def test_hot_visit_trend_equals_pairwise_count(spark):
@@ -107,7 +107,7 @@ def test_hot_visit_bridge_keeps_every_record_and_empty_visits(spark):
     got = Counter(spark_rows(publish.bridge_table(visits, records)))
     expected = Counter(
         [("2010_J1", f"O{i}", "H1") for i in range(300)]
-        + [("2010_D1", "O300", "V2"), ("2010_D1", "O301", "V2"), ("2011_J2", None, "V3")])
+        + [("2010_B4", "O300", "V2"), ("2010_B4", "O301", "V2"), ("2011_M7", None, "V3")])
     assert got == expected
 
 
@@ -117,12 +117,12 @@ def test_observer_effort_equals_brute_force(spark):
     # effort and a visit without a year.
     survey_rows = spark.createDataFrame(
         [("E1", "A", 2010, 60.0, 30.0), ("E2", "A", 2010, None, None),
-         ("E3", "A", 2010, 90.0, 90.0), ("E4", "B", 2011, 20.0, 10.0),
+         ("S2", "A", 2010, 90.0, 90.0), ("E4", "B", 2011, 20.0, 10.0),
          ("E5", "B", None, 50.0, 50.0), ("E6", None, 2011, 10.0, 5.0)],
         "eventID string, sampleAreaID string, year int, samplingEffortValue double, "
         "eventDurationValue double")
     names = spark.createDataFrame(
-        [("E1", ["Ann", "Bo", "Ann"]), ("E2", ["Bo"]), ("E3", None),
+        [("E1", ["Ann", "Bo", "Ann"]), ("E2", ["Bo"]), ("S2", None),
          ("E4", []), ("E5", ["Cy"]), ("E6", ["Di", ""])],
         "eventID string, observerNames array<string>")
     got = {(r.sampleAreaID, r.year): tuple(r)[2:]

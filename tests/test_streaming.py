@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def test_trend_refresh_matches_batch(spark, tmp_path):
     batch = trend.trend_table(area, revisions.current_records(records),
                               golden.history(spark), "P")
     assert Counter(spark_rows(streamed)) == Counter(spark_rows(batch))
-    moved = streamed.where("year = 2011 AND sampleAreaID = 'E3'").first()
+    moved = streamed.where("year = 2011 AND sampleAreaID = 'S2'").first()
     assert moved.trendIndexValue == 17.0
 
 
@@ -55,11 +56,11 @@ def test_survey_ingest_matches_batch(spark, tmp_path):
     ev = golden.events(spark)
     # Made-up re-deliveries: a corrected copy, an older copy, a keyless row.
     extra = spark.createDataFrame(
-        [(14, "e02", "D1", "2010/02/06", "120 observer-minutes", 10.0, "hectare", 23.125,
+        [(14, "e02", "B4", "2010/02/06", "120 observer-minutes", 10.0, "hectare", 23.125,
           120.125, 100.0, None, LATE),
-         (15, "e03", "D1", "2011/1/9", "60 observer-minutes", 10.0, "hectare", 23.125,
+         (15, "e03", "B4", "2011/1/9", "60 observer-minutes", 10.0, "hectare", 23.125,
           120.125, 100.0, None, dt.datetime(2019, 1, 1)),
-         (16, None, "E3", "2012/1/8", "10 observer-minutes", 10.0, "hectare", 23.125,
+         (16, None, "S2", "2012/1/8", "10 observer-minutes", 10.0, "hectare", 23.125,
           120.125, 100.0, None, LATE)], ev.schema)
     events = ev.unionByName(extra)
     oc = golden.occurrences(spark)
@@ -76,3 +77,31 @@ def test_survey_ingest_matches_batch(spark, tmp_path):
     assert streamed.where("eventID = 'e02'").first().samplingEffortValue == 120.0
     reasons = Counter(r.reason for r in survey_ingest.ingest_quarantine(spark, state).collect())
     assert reasons == {"null eventID": 1, "superseded": 2}
+
+
+def test_deliveries_that_number_their_lines_alike(spark, tmp_path):
+    events = golden.events(spark)
+    oc = golden.occurrences(spark)
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    renumbered = events.withColumn("part", F.col("lineNumber") > 7).withColumn(
+        "lineNumber", F.col("lineNumber") - F.when(F.col("lineNumber") > 7, 7).otherwise(0))
+    for part in (False, True):
+        renumbered.where(F.col("part") == part).drop("part").write.parquet(f"{landing}/{part}")
+    survey_ingest.start_survey_ingest(spark, oc, golden.aliases(spark), golden.habitats(spark),
+                                      landing, state).awaitTermination()
+    batch = survey.survey_table(events, oc, golden.aliases(spark), golden.habitats(spark))
+    assert Counter(spark_rows(survey_ingest.current_survey(spark, state))) == Counter(spark_rows(batch))
+
+
+def test_refresh_after_its_progress_was_reset(spark, tmp_path):
+    events, records = golden.events(spark), _revised_records(spark)
+    state = str(tmp_path / "state")
+    for n, (lo, hi) in enumerate(((0, 9), (9, 100))):
+        landing = str(tmp_path / f"landing{n}")
+        _deliver(records, f"{landing}/a", lo, hi)
+        trend_refresh.start_trend_refresh(spark, events, golden.aliases(spark), golden.history(spark),
+                                          landing, state, "P").awaitTermination()
+        os.rename(f"{state}/_progress", f"{state}/_old{n}")
+    area = survey.area_visits(revisions.current_visits(events), golden.aliases(spark))
+    batch = trend.trend_table(area, revisions.current_records(records), golden.history(spark), "P")
+    assert Counter(spark_rows(trend_refresh.current_trend(spark, state))) == Counter(spark_rows(batch))
