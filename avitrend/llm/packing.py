@@ -11,6 +11,7 @@ among the pieces of their length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -27,15 +28,15 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Fillings that the search looks at for one sequence before it takes the best so far.
 SEARCH_NODES = 400
 
-#: Distinct words that a task remembers the ids of.
+#: Distinct strings without spaces that a task remembers the ids of.
 REMEMBERED_WORDS = 1_000_000
 
 
 class WordTokenizer:
     """Ids of a tokenizer that lower-cases, drops white space and splits words.
 
-    Such a tokenizer gives a word the same ids wherever it stands, so each
-    distinct word is encoded once.  Texts with characters outside ``PLAIN``,
+    Such a tokenizer gives what stands between spaces the same ids wherever it
+    stands, so each distinct string without spaces is encoded once.  Texts with characters outside ``PLAIN``,
     whose normal form may depend on their neighbours, are encoded whole.
     """
 
@@ -49,28 +50,29 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.words = regex.compile(self.WORDS).findall
-        self.plain = regex.compile(self.PLAIN).fullmatch
+        self.plain = re.compile(self.PLAIN).fullmatch
         self.known: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def learn(self, words: list[str]) -> None:
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+    def learn(self, strings: list[str]) -> None:
+        ids = np.array(self.tokenizer.encode(" ".join(strings), add_special_tokens=False).ids, "<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(words):
+        last = np.cumsum([len(self.words(string)) for string in strings]) - 1
+        if len(ends) != last[-1] + 1:
             raise ValueError("the tokenizer does not encode words on their own")
         data = ids.tobytes()
         start = 0
-        for word, end in zip(words, (ends * 4).tolist()):
-            self.known[word] = data[start:end]
+        for string, end in zip(strings, (ends[last] * 4).tolist()):
+            self.known[string] = data[start:end]
             start = end
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        split = [self.words(text.lower()) if self.plain(text) else None for text in texts]
+        split = [text.lower().split() if self.plain(text) else None for text in texts]
         new = list(set().union(*filter(None, split)) - self.known.keys())
         for at in range(0, len(new), 20_000):
             self.learn(new[at:at + 20_000])
