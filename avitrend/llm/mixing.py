@@ -33,9 +33,12 @@ def domain() -> Column:
     return F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "rough").otherwise("sound")
 
 
-def _words(text: Column) -> Column:
+def _all_words(text: Column) -> Column:
+    return F.array_remove(F.split(text, r"\s+"), "")
+
+
+def _words(words: Column) -> Column:
     """The distinct words of a text, and one more that tells how varied they are."""
-    words = F.array_remove(F.split(text, r"\s+"), "")
     distinct = F.array_distinct(words)
     varied = F.concat(F.lit(" varied "), F.floor(10 * F.size(distinct) / F.greatest(F.size(words), F.lit(1))).cast("string"))
     return F.concat(distinct, F.array(varied))
@@ -56,7 +59,8 @@ def memberships(documents: DataFrame, labels: DataFrame, domains: list[str]) ->
               .select("doc_id", domain().alias("domain")))
     text = F.coalesce("text", F.lit(""))
     labelled = materialize(documents.select("doc_id", text.alias("text")).join(F.broadcast(sample), "doc_id")
-                           .select("domain", _words(F.col("text")).alias("words")), "mixing-training")
+                           .select("domain", _all_words(F.col("text")).alias("words"))
+                           .select("domain", _words(F.col("words")).alias("words")), "mixing-training")
     sizes = {row.domain: row["count"] for row in labelled.groupBy("domain").count().collect()}
     total = sum(sizes.values())
     hits = [F.sum((F.col("domain") == name).cast("long")).alias(name) for name in domains]
@@ -73,8 +77,8 @@ def memberships(documents: DataFrame, labels: DataFrame, domains: list[str]) ->
              .where((every >= 5) & (telling > LEAST_SURPRISE)).orderBy(F.desc(telling), "word").limit(VOCABULARY)
              .select("word", F.array(*((F.col(name) + 0.5) / (sizes.get(name, 0) + 1.0) for name in domains)).alias("shares")).collect())
     words = F.col("_words")
-    counted = documents.select("doc_id", text.alias("_text")).select(
-        "doc_id", F.size(F.array_remove(F.split("_text", r"\s+"), "")).cast("long").alias("tokens"), _words(F.col("_text")).alias("_words"))
+    counted = documents.select("doc_id", _all_words(text).alias("_all")).select(
+        "doc_id", F.size("_all").cast("long").alias("tokens"), _words(F.col("_all")).alias("_words"))
     scores = [F.lit(0.0) for _ in domains]
     if known:
         # A text starts as if it had none of the words, and each word that it has corrects that.
