@@ -4,7 +4,7 @@ Every string of 100 bytes that also starts earlier in the collection is
 removed.  Suffix arrays find such strings, each over one shard of the places
 where a repeat is possible:
 
-1. Each string of 100 bytes is marked by the least hashed 16 bytes in it.
+1. Each string of 100 bytes is marked by the least hashed 32 bytes in it.
    Neighbouring strings mostly share their mark and form a run; equal strings
    have equal marks, so a run whose mark occurs once has no repeats.
 2. The runs left are cut out as pieces.  Equal pieces keep their earliest
@@ -36,7 +36,7 @@ from avitrend.session import materialize
 #: Bytes in a string that must not repeat.
 LENGTH = 100
 #: Bytes in a mark; a power of two.
-MARK = 16
+MARK = 32
 
 #: Marks with more runs than this, and more than one in HOT_SHARE of all runs, are dealt out string by string.
 HOT_RUNS = 20_000
