@@ -59,7 +59,7 @@ class WordTokenizer:
     def learn(self, strings: list[str]) -> None:
         ids = np.array(self.tokenizer.encode(" ".join(strings), add_special_tokens=False).ids, "<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1
-        last = np.cumsum([len(self.words(string)) for string in strings]) - 1
+        last = np.cumsum([1 if string.isalpha() else len(self.words(string)) for string in strings]) - 1
         if len(ends) != last[-1] + 1:
             raise ValueError("the tokenizer does not encode words on their own")
         data = ids.tobytes()
