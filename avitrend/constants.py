@@ -27,5 +27,8 @@ DEFAULT_MIN_RECORDS = 3
 # Percentage of the baseline year.
 BASELINE_PERCENT = 100.0
 
+# Time of the last publication, which later changes of the index are listed against.
+DEFAULT_PUBLISHED = "2018-01-01T00:00:00Z"
+
 # Planned visits per sample area and year (twice a month).
 DEFAULT_PLANNED_VISITS = 24

@@ -112,21 +112,6 @@ def visit_plan_shortfall(survey: DataFrame,
     return visits.withColumn("shortfall", (F.lit(planned) - F.col("visits")).cast("bigint"))
 
 
-def trend_peak(df: DataFrame, by: list[str], value: str) -> DataFrame:
-    """Largest non-null ``value`` per ``by`` group (a chart's label height)."""
-    return df.groupBy(*by).agg(F.max(value).alias(f"peak_{value}"))
-
-
-def distinct_places(df: DataFrame, col: str, order: str | None = "lineNumber") -> DataFrame:
-    """Distinct values of a place column, with the first ``order`` value of each.
-
-    The first line tells the order in which places appear in the delivery.
-    """
-    if order is None or order not in df.columns:
-        return df.select(col).distinct()
-    return df.groupBy(col).agg(F.min(order).alias("firstLine"))
-
-
 def observer_effort(survey: DataFrame, names: DataFrame) -> DataFrame:
     """Survey effort per sample area and year, to weigh the index by effort.
 

@@ -6,7 +6,7 @@ delivery; none of them changes what the survey and trend tables compute.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from avitrend.functions.survey import date_part, effort_value
@@ -102,3 +102,24 @@ def measurement_summary(measurements: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("values"),
         F.count_if(F.col("measurementValue").isNull()).cast("bigint").alias("missing"),
         F.count_distinct("eventID").cast("bigint").alias("events"))
+
+
+def taxon_name_crosswalk(delivered: DataFrame) -> DataFrame:
+    """The accepted spelling of every delivered Latin and common name.
+
+    Spellings that differ only in case or white space are one name; the one
+    with most rows is accepted, ties going to the lowest in code point order.
+    A name of white space only has none.  Rows are counted per distinct name
+    first, so the windows see one row for each.
+    """
+    names = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("name"))
+                      for kind in ("scientificName", "vernacularName")))
+    counted = (delivered.select(F.explode(names).alias("_named")).select("_named.*")
+               .where(F.col("name").isNotNull())
+               .groupBy("kind", "name").agg(F.count(F.lit(1)).alias("rows"))
+               .withColumn("_spelling", F.btrim(F.regexp_replace("name", r"(?U)\s+", " "))))
+    same_spelling = Window.partitionBy("kind", "_spelling")
+    same_name = Window.partitionBy("kind", F.lower("_spelling")).orderBy(F.desc("_total"), "_spelling")
+    return (counted.withColumn("_total", F.sum("rows").over(same_spelling))
+            .select("kind", "name", "rows",
+                    F.nullif(F.first("_spelling").over(same_name), F.lit("")).alias("acceptedName")))

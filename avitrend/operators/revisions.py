@@ -21,9 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from avitrend.functions.text import clean_text
+from avitrend.session import materialize
 
 COPY_RANK = "_copyRank"
 
+# What the revision log of a taxon record compares between versions.
+COMPARED_COLUMNS = ["eventID", "recordedBy", "individualCount", "scientificName", "vernacularName",
+                    "occurrenceRemarks"]
+
 
 def version_order(key: str) -> Window:
     """Window over the copies of ``key``: current version first."""
@@ -107,12 +112,14 @@ def event_key_violations(events: DataFrame) -> DataFrame:
     """Visit keys that are null or delivered more than once.
 
     ``rows`` counts the rows with the key and ``distinctRows`` the distinct
-    rows ignoring ``lineNumber`` (1 means the copies are exact).
+    rows ignoring ``lineNumber`` (1 means the copies are exact).  Rows are
+    compared by a digest, so remarks and other long text are not shuffled.
     """
-    payload = [c for c in events.columns if c != "lineNumber"]
-    return (events.groupBy("eventID")
+    payload = F.to_json(F.struct(*(c for c in events.columns if c != "lineNumber")))
+    return (events.select("eventID", F.unhex(F.sha2(payload, 256)).alias("_digest"))
+            .groupBy("eventID")
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct(F.struct(*payload)).alias("distinctRows"))
+                 F.count_distinct("_digest").alias("distinctRows"))
             .where(F.col("eventID").isNull() | (F.col("rows") > 1)))
 
 
@@ -134,3 +141,43 @@ def record_quarantine(delivered: DataFrame, visits: DataFrame) -> DataFrame:
     return (rows.join(winners, "_id", "left").join(known, "_visit", "left").withColumn("reason", reason)
             .where(F.col("reason").isNotNull())
             .select("lineNumber", "occurrenceID", "eventID", "individualCount", "reason"))
+
+
+def record_revision_log(delivered: DataFrame) -> DataFrame:
+    """Every delivered version of each taxon record, with what changed.
+
+    Versions are numbered from the oldest; the last one is current.  Values
+    are compared and returned as delivered.  The rows are cut into slices of
+    one global order and numbered within their slice, so a record with very
+    many versions is shared by many tasks.  Only records that lie across a
+    slice's edge, at most two for each slice, take over from the slice before.
+    """
+    order = [F.col("modified").asc_nulls_first(), F.col("lineNumber").desc()]
+    rows = materialize(delivered.where(F.col("occurrenceID").isNotNull())
+                       .repartitionByRange("occurrenceID", *order)
+                       .withColumn("_slice", F.spark_partition_id()), "record-versions")
+    values = F.struct("modified", *COMPARED_COLUMNS)
+    edges = rows.groupBy("_slice").agg(F.array_distinct(F.array(F.min("occurrenceID"), F.max("occurrenceID"))).alias("_edges"))
+    across = (edges.select(F.explode("_edges").alias("occurrenceID")).groupBy("occurrenceID").count()
+              .where(F.col("count") > 1).select("occurrenceID"))
+    slices = Window.partitionBy("occurrenceID").orderBy("_slice")
+    newest = F.struct("modified", -F.col("lineNumber"))  # null counts as least
+    carried = (rows.join(F.broadcast(across), "occurrenceID").groupBy("occurrenceID", "_slice")
+               .agg(F.count(F.lit(1)).alias("_rows"), F.max_by(values, newest).alias("_last"))
+               .select("occurrenceID", "_slice", F.lag("_last").over(slices).alias("_carried"),
+                       F.sum("_rows").over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+                       F.lead("_slice").over(slices).isNotNull().alias("_goesOn")))
+    within = Window.partitionBy("occurrenceID", "_slice").orderBy(*order)
+    versions = (rows.withColumns({"_nth": F.row_number().over(within), "_own": F.lag(values).over(within),
+                                  "_isLast": F.lead("lineNumber").over(within).isNull()})
+                .join(F.broadcast(carried), ["occurrenceID", "_slice"], "left")
+                .withColumn("_before", F.coalesce("_own", "_carried")))
+    changed = F.array_compact(F.array(*(
+        F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in COMPARED_COLUMNS)))
+    return versions.select(
+        "occurrenceID", (F.col("_nth") + F.coalesce("_earlier", F.lit(0))).cast("int").alias("version"),
+        "lineNumber", "eventID", "modified", F.col("_before.modified").alias("previousModified"),
+        "individualCount", F.col("_before.individualCount").alias("previousCount"),
+        (F.col("individualCount") - F.col("_before.individualCount")).alias("countChange"),
+        F.when(F.col("_before").isNotNull(), changed).alias("changed"),
+        (F.col("_isLast") & ~F.coalesce("_goesOn", F.lit(False))).alias("isCurrent"))

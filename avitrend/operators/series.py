@@ -103,36 +103,6 @@ def _fill(spine: DataFrame, trend: DataFrame, match: F.Column | None = None) ->
     return spine.join(t, cond, "left").withColumn("filled", F.col("_tYear").isNull())
 
 
-def fill_years(spine: DataFrame, trend: DataFrame) -> DataFrame:
-    """Trend rows joined onto a (area, name, year) spine, null-safe by area and name.
-
-    Each spine row keeps one row per matching trend row (two Latin names
-    sharing a common name give two) or one row with null trend columns and
-    ``filled`` true.
-    """
-    filled = _fill(spine, trend)
-    return filled.withColumnRenamed("_tValue", "trendIndexValue").drop("_tArea", "_tName",
-                                                                       "_tYear")
-
-
-def fill_zero(df: DataFrame, col: str = "trendIndexValue") -> DataFrame:
-    """Replace a missing index with 0; other columns stay as they are."""
-    return df.withColumn(col, F.coalesce(F.col(col), F.lit(0.0)))
-
-
-def select_series(df: DataFrame, taxon: str, area: str) -> DataFrame:
-    """Rows of one common name in one sample area."""
-    return df.where((F.col("vernacularName") == taxon) & (F.col("sampleAreaID") == area))
-
-
-def stack_series(*frames: DataFrame) -> DataFrame:
-    """Concatenate per-series frames by column name, keeping duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def series_gap_fill(trend: DataFrame, min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
     """Eligible series with every year present and missing indices set to 0."""
     filled = _fill(series_year_spine(trend, min_records), trend)

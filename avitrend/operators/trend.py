@@ -26,7 +26,7 @@ the final string, which is the output itself, grows with the group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from avitrend.constants import (
@@ -174,6 +174,26 @@ def trend_index(survey: DataFrame, records: DataFrame) -> DataFrame:
     return grouped.select(*GROUP_KEYS, "yearSurveyCount", "trendIndexValue")
 
 
+def index_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Trend groups whose index or visits differ between two results of :func:`trend_index`.
+
+    ``change`` is ``'added'`` or ``'removed'`` for a group that only one of
+    them has, else ``'changed'``.  Both are stacked and grouped, so missing
+    key parts match each other and one shuffle does.
+    """
+    both = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+
+    def value(column: str, side: bool) -> Column:
+        return F.max(F.when(F.col("_new") == side, F.col(column)))
+
+    changes = both.groupBy(*GROUP_KEYS).agg(
+        F.when(F.every("_new"), "added").when(~F.some("_new"), "removed").otherwise("changed").alias("change"),
+        value("trendIndexValue", False).alias("oldIndex"), value("trendIndexValue", True).alias("newIndex"),
+        value("yearSurveyCount", False).alias("oldVisits"), value("yearSurveyCount", True).alias("newVisits"))
+    same = F.col("oldIndex").eqNullSafe(F.col("newIndex")) & F.col("oldVisits").eqNullSafe(F.col("newVisits"))
+    return changes.where((F.col("change") != "changed") | ~same)
+
+
 def event_lineage(survey: DataFrame, records: DataFrame,
                   range_lines: int = LINEAGE_RANGE_LINES) -> DataFrame:
     """Raw visit IDs behind each trend group, in file order, repeats kept."""
@@ -232,26 +252,6 @@ def label_visits(visits: DataFrame, rules: DataFrame) -> DataFrame:
             .drop("_ruleArea", "fromYear", "toYear", "_ruleOrder", "_label", "_ruleRank"))
 
 
-def apply_site_history(trend: DataFrame, rules: DataFrame) -> DataFrame:
-    """Overwrite ``verbatimSiteNames`` with the historical label of each row.
-
-    Labels are resolved once per distinct (area, year) - a small table - and
-    joined back, so the trend rows themselves are never regrouped.
-    """
-    area_years = trend.select("sampleAreaID", "year").distinct()
-    labels = site_labels(area_years, rules).select(
-        F.col("sampleAreaID").alias("_lArea"), F.col("year").alias("_lYear"),
-        F.col("verbatimSiteNames").alias("_histLabel"))
-    joined = trend.join(
-        labels,
-        F.col("sampleAreaID").eqNullSafe(F.col("_lArea"))
-        & F.col("year").eqNullSafe(F.col("_lYear")),
-        "left")
-    return joined.select(
-        *[c for c in trend.columns if c != "verbatimSiteNames"],
-        F.coalesce(F.col("_histLabel"), F.col("sampleAreaID")).alias("verbatimSiteNames"))
-
-
 def trend_metadata(grouped: DataFrame, project_name: str) -> DataFrame:
     """Add keys, project name, scope and rank constants to trend groups."""
     return grouped.withColumns({

@@ -35,6 +35,13 @@ class Census:
             return from_parquet(self.spark, self.data_dir)
         return from_text(self.spark, f"{self.data_dir.rstrip('/')}/{name}.txt", self.text_separator)
 
+    def as_of(self, moment: str) -> Census:
+        """The census from the rows modified before ``moment``; those without a time count as oldest."""
+        earlier = Census(self.spark, self.data_dir, self.project_name, self.text_separator)
+        known = F.col("modified").isNull() | (F.col("modified") < F.lit(moment).cast("timestamp"))
+        earlier.events, earlier.occurrences = self.events.where(known), self.occurrences.where(known)
+        return earlier
+
     @cached_property
     def events(self) -> DataFrame:
         return self._delivered("event", delimited.read_delimited_events, tables.load_events)

@@ -17,6 +17,7 @@ from avitrend.constants import (
     DEFAULT_MIN_RECORDS,
     DEFAULT_PLANNED_VISITS,
     DEFAULT_PROJECT_NAME,
+    DEFAULT_PUBLISHED,
 )
 from avitrend.operators import (
     conditions,
@@ -79,6 +80,16 @@ def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.record_quarantine(delivered, Census(spark, data_dir).visits)
 
 
+def record_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered version of each taxon record, with what changed."""
+    return revisions.record_revision_log(tables.read_table(spark, data_dir, "dwc_occurrence", tables.OCCURRENCE_COLUMNS))
+
+
+def taxon_name_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted spelling of every delivered Latin and common name."""
+    return quality.taxon_name_crosswalk(tables.read_table(spark, data_dir, "dwc_occurrence", tables.OCCURRENCE_COLUMNS))
+
+
 def empty_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current visits with no taxon record."""
     c = Census(spark, data_dir)
@@ -209,6 +220,14 @@ def trend_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.trend_index(c.area_survey, c.records)
 
 
+def publication_changes(spark: SparkSession, data_dir: str, published: str = DEFAULT_PUBLISHED) -> DataFrame:
+    """Trend indices that deliveries and revisions since ``published`` added, removed or changed."""
+    now = Census(spark, data_dir)
+    then = now.as_of(published)
+    return trend.index_changes(trend.trend_index(then.area_survey, then.records),
+                               trend.trend_index(now.area_survey, now.records))
+
+
 def event_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw visit IDs behind each trend group."""
     c = Census(spark, data_dir)

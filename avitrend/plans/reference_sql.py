@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from avitrend.constants import (
     DEFAULT_PROJECT_NAME,
+    DEFAULT_PUBLISHED,
     EXCLUDED_TAXONOMIC_SCOPE,
     TARGET_TAXONOMIC_SCOPE,
     TREND_INDEX_TYPE,
@@ -396,6 +397,41 @@ RECORD_QUARANTINE_SQL = _with([EV, OC, VISITS, RECS], """
     LEFT JOIN visits v ON v.eventID = o.eventID) JOIN dwc_occurrence d USING (lineNumber)
   WHERE reason IS NOT NULL""")
 
+RECORD_REVISION_LOG_SQL = """
+  WITH versions AS (
+    SELECT *, row_number() OVER w AS version, lead(lineNumber) OVER w IS NULL AS isCurrent,
+           lag(modified) OVER w AS previousModified, lag(individualCount) OVER w AS previousCount,
+           concat_ws(',', CASE WHEN eventID IS DISTINCT FROM lag(eventID) OVER w THEN 'eventID' END,
+             CASE WHEN recordedBy IS DISTINCT FROM lag(recordedBy) OVER w THEN 'recordedBy' END,
+             CASE WHEN individualCount IS DISTINCT FROM lag(individualCount) OVER w THEN 'individualCount' END,
+             CASE WHEN scientificName IS DISTINCT FROM lag(scientificName) OVER w THEN 'scientificName' END,
+             CASE WHEN vernacularName IS DISTINCT FROM lag(vernacularName) OVER w THEN 'vernacularName' END,
+             CASE WHEN occurrenceRemarks IS DISTINCT FROM lag(occurrenceRemarks) OVER w
+                  THEN 'occurrenceRemarks' END) AS names
+    FROM dwc_occurrence WHERE occurrenceID IS NOT NULL
+    WINDOW w AS (PARTITION BY occurrenceID ORDER BY modified NULLS FIRST, lineNumber DESC))
+  SELECT occurrenceID, CAST(version AS INTEGER) AS version, lineNumber, eventID, modified, previousModified,
+         individualCount, previousCount, individualCount - previousCount AS countChange,
+         CASE WHEN version = 1 THEN NULL WHEN names = '' THEN [] ELSE string_split(names, ',') END AS changed,
+         isCurrent
+  FROM versions"""
+
+TAXON_NAME_CROSSWALK_SQL = r"""
+  WITH names AS (
+    SELECT 'scientificName' AS kind, scientificName AS name FROM dwc_occurrence
+    UNION ALL SELECT 'vernacularName', vernacularName FROM dwc_occurrence),
+  counted AS (
+    SELECT kind, name, count(*) AS n,
+           trim(regexp_replace(name, '[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+',
+                               ' ', 'g')) AS spelling
+    FROM names WHERE name IS NOT NULL GROUP BY kind, name),
+  totals AS (SELECT kind, spelling, sum(n) AS total FROM counted GROUP BY kind, spelling),
+  accepted AS (
+    SELECT DISTINCT ON (kind, lower(spelling)) kind, lower(spelling) AS folded, spelling
+    FROM totals ORDER BY kind, lower(spelling), total DESC, spelling)
+  SELECT c.kind, c.name, c.n AS "rows", nullif(a.spelling, '') AS acceptedName
+  FROM counted c JOIN accepted a ON a.kind = c.kind AND a.folded = lower(c.spelling)"""
+
 AREA_YEAR_COVERAGE_SQL = _with([EV, VISITS, ALIAS, AREA_V], """
   SELECT sampleAreaID,
          CAST(count(DISTINCT year) + max(CASE WHEN year IS NULL THEN 1 ELSE 0 END) AS BIGINT)
@@ -456,6 +492,25 @@ TREND_INDEX_SQL = _with(TREND_BASE, """
   SELECT year, sampleAreaID, scientificName, vernacularName, yearSurveyCount, trendIndexValue
   FROM groups""")
 
+_BEFORE = f" WHERE modified IS NULL OR modified < TIMESTAMPTZ '{DEFAULT_PUBLISHED}'"
+
+PUBLICATION_CHANGES_SQL = _with([
+    ("new_index", TREND_INDEX_SQL),
+    ("old_index", _with([(EV[0], EV[1] + _BEFORE), (OC[0], OC[1] + _BEFORE), *TREND_BASE[2:]], "SELECT * FROM groups"))], """
+  SELECT coalesce(n.year, o.year) AS year, coalesce(n.sampleAreaID, o.sampleAreaID) AS sampleAreaID,
+         coalesce(n.scientificName, o.scientificName) AS scientificName,
+         coalesce(n.vernacularName, o.vernacularName) AS vernacularName,
+         CASE WHEN o.yearSurveyCount IS NULL THEN 'added'
+              WHEN n.yearSurveyCount IS NULL THEN 'removed' ELSE 'changed' END AS change,
+         o.trendIndexValue AS oldIndex, n.trendIndexValue AS newIndex,
+         o.yearSurveyCount AS oldVisits, n.yearSurveyCount AS newVisits
+  FROM old_index o FULL JOIN new_index n
+    ON n.year IS NOT DISTINCT FROM o.year AND n.sampleAreaID IS NOT DISTINCT FROM o.sampleAreaID
+   AND n.scientificName IS NOT DISTINCT FROM o.scientificName
+   AND n.vernacularName IS NOT DISTINCT FROM o.vernacularName
+  WHERE o.trendIndexValue IS DISTINCT FROM n.trendIndexValue
+     OR o.yearSurveyCount IS DISTINCT FROM n.yearSurveyCount""")
+
 EVENT_LINEAGE_SQL = _with(TREND_BASE, """
   SELECT year, sampleAreaID, scientificName, vernacularName, rawEventID FROM groups""")
 

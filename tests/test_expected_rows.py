@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from avitrend.operators import quality, revisions
+from avitrend.operators import quality, revisions, trend
 from avitrend.plans import jobs
 from avitrend.plans.census import Census
 from avitrend.sources.delimited import read_delimited_export, write_delimited
@@ -100,3 +100,40 @@ def test_census_from_text_gives_the_same_trend(spark, small_dir, tmp_path):
 def test_series_jobs_store_no_lineage(spark, small_dir):
     stored = Census(spark, small_dir).stored_trend(with_lineage=False)
     assert "rawEventID" not in spark.read.parquet(*stored.inputFiles()).columns
+
+
+def test_name_spellings(spark):
+    names = ["Avis una", "avis  una", "Avis una", "\u3000AVIS UNA ", " \u00a0", None]
+    rows = spark.createDataFrame([(name, None) for name in names], "scientificName string, vernacularName string")
+    found = {r.name: (r.rows, r.acceptedName) for r in quality.taxon_name_crosswalk(rows).collect()}
+    assert found == {"Avis una": (2, "Avis una"), "avis  una": (1, "Avis una"),
+                     "\u3000AVIS UNA ": (1, "Avis una"), " \u00a0": (1, None)}
+
+
+def test_versions_of_one_record_are_numbered_across_tasks(spark):
+    rows = [(i, "r1" if i % 4 else f"s{i % 12}", "v1", "X", i % 3 or None, "Avis una", "tern",
+             OLD + dt.timedelta(days=i // 2) if i > 9 else None, None) for i in range(400)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        log = revisions.record_revision_log(spark.createDataFrame(rows, _ddl(OCCURRENCE_COLUMNS))).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    found = {(r.occurrenceID, r.version): r for r in log}
+    assert len(found) == len(rows)
+    for key in {row[1] for row in rows}:
+        versions = sorted((row for row in rows if row[1] == key), key=lambda row: (row[7] or dt.datetime.min, -row[0]))
+        before = None
+        for nth, row in enumerate(versions, 1):
+            r = found[key, nth]
+            assert (r.lineNumber, r.isCurrent) == (row[0], nth == len(versions))
+            assert r.previousCount == (before and before[4]) and r.previousModified == (before and before[7])
+            assert r.changed == (None if before is None else ["individualCount"] if before[4] != row[4] else [])
+            before = row
+
+
+def test_index_changes(spark):
+    columns = "year int, sampleAreaID string, scientificName string, vernacularName string, yearSurveyCount long, trendIndexValue double"
+    old = spark.createDataFrame([(2001, "A", None, "tern", 2, 1.0), (2001, "B", "x", "y", 1, 1.0), (2002, "A", "x", "y", 1, None)], columns)
+    new = spark.createDataFrame([(2001, "A", None, "tern", 2, 1.5), (2003, "B", "x", "y", 1, 1.0), (2002, "A", "x", "y", 1, None)], columns)
+    found = {(r.year, r.change, r.oldIndex, r.newIndex) for r in trend.index_changes(old, new).collect()}
+    assert found == {(2001, "changed", 1.0, 1.5), (2001, "removed", 1.0, None), (2003, "added", None, 1.0)}
