@@ -163,6 +163,15 @@ def _cut_pieces(hot: frozenset[int]):
     return cut
 
 
+def _later_copies(table: pa.Table) -> np.ndarray:
+    """Which pieces equal one that starts earlier."""
+    piece = table["piece"].combine_chunks().dictionary_encode().indices.to_numpy()
+    order = np.lexsort([*(table[c].to_numpy() for c in ("start", *reversed(KEY))), piece])
+    later = np.zeros(len(piece), bool)
+    later[order[1:]] = piece[order[1:]] == piece[order[:-1]]
+    return later
+
+
 def _repeats(table: pa.Table) -> tuple[np.ndarray, ...]:
     """place, version, start and number of the repeated strings in the pieces of whole shards."""
     place, version, start, strings = (table[c].to_numpy() for c in (*KEY, "start", "strings"))
@@ -194,11 +203,18 @@ def _search_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
     names = [part.split()[0] for part in SPAN_SCHEMA.split(", ")]
 
-    def search(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    def shared(table: pa.Table) -> pa.Table:
+        """The pieces whose mark has others too; no piece repeats within itself."""
         marks = table["mark"].to_numpy()
         new = np.flatnonzero(np.diff(marks, prepend=marks[:1] - 1))
         count = np.diff(np.append(new, len(marks)))
-        table = table.filter(pa.array(np.repeat(count > 1, count)))
+        return table.filter(pa.array(np.repeat(count > 1, count)))
+
+    def search(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        table = shared(table)
+        later = _later_copies(table)
+        yield from table.filter(pa.array(later)).select(names).to_batches()
+        table = shared(table.filter(pa.array(~later)))
         if len(table):
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(_repeats(table), kinds)], names)
 
