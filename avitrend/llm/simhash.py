@@ -48,12 +48,18 @@ def fingerprint(text: str) -> int:
 def _fingerprints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         marks = np.array([fingerprint(text or "") for text in batch.column("text").to_pylist()], np.uint64)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(marks.view(np.int64))], ["doc_id", "mark"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), pa.array(marks.view(np.int64))],
+                                         ["doc_id", "version", "mark"])
 
 
 def simhash(documents: DataFrame) -> DataFrame:
-    """doc_id and mark: the 64-bit fingerprint as a signed number, 0 for a text without words."""
-    return documents.select("doc_id", "text").mapInArrow(_fingerprints, "doc_id long, mark long")
+    """doc_id, version and mark of every document.
+
+    ``version`` is a hash that tells texts with one doc_id apart, ``mark`` the
+    64-bit fingerprint as a signed number, 0 for a text without words.
+    """
+    return (documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
+            .mapInArrow(_fingerprints, "doc_id long, version long, mark long"))
 
 
 def _segment(values: np.ndarray, at: int) -> np.ndarray:
@@ -175,6 +181,17 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
 
 
+def _grouped(marked: DataFrame) -> DataFrame:
+    """``marked`` with component_id, the smallest doc_id in reach of each row's mark."""
+    marks = materialize(marked.groupBy("mark").agg(F.min("doc_id").alias("first")), "simhash-marks")
+    tree = connected(near_links(marks))
+    placed = marks.join(tree.withColumnRenamed("node", "mark"), "mark", "left").select(
+        "mark", "first", F.coalesce("root", "mark").alias("root"))
+    component = placed.groupBy("root").agg(F.min("first").alias("component_id"))
+    groups = materialize(placed.join(component, "root").select("mark", "component_id"), "simhash-groups")
+    return marked.join(groups, "mark")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -184,21 +201,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     empty; texts without words share the fingerprint zero.  Rows with null or
     repeated doc_ids are kept.  An empty table gives no rows.
     """
-    marked = materialize(simhash(documents), "simhash")
-    marks = materialize(marked.groupBy("mark").agg(F.min("doc_id").alias("first")), "simhash-marks")
-    tree = connected(near_links(marks))
-    placed = marks.join(tree.withColumnRenamed("node", "mark"), "mark", "left").select(
-        "mark", "first", F.coalesce("root", "mark").alias("root"))
-    component = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = materialize(placed.join(component, "root").select("mark", "component_id"), "simhash-groups")
-    return marked.join(groups, "mark").select(
+    return _grouped(materialize(simhash(documents), "simhash")).select(
         "doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one(documents: DataFrame) -> DataFrame:
     """The documents without the near-duplicates of an earlier one: the smallest doc_id of each group stays.
 
-    Documents without doc_id stay.
+    Where several texts share a doc_id, each is judged by its own group, so no
+    group is lost.  Rows that repeat the doc_id that stays, and documents
+    without doc_id, stay.
     """
-    extra = near_duplicates(documents).where("doc_id != component_id").select("doc_id")
-    return documents.join(extra, "doc_id", "left_anti").select(documents.columns)
+    marked = materialize(simhash(documents), "simhash")
+    extra = _grouped(marked).where("doc_id != component_id").select(
+        F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).distinct()
+    return documents.join(extra, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_version")),
+                          "left_anti").select(documents.columns)

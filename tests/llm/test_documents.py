@@ -47,6 +47,15 @@ def test_near_duplicate_groups(documents, texts):
     assert {i: r.component_id for i, r in rows.items()} == brute.groups(marks)
 
 
+def test_one_document_of_each_group_stays(spark, documents, texts):
+    groups = brute.groups({i: brute.simhash(text) for i, text in enumerate(texts)})
+    assert sorted(r.doc_id for r in simhash.keep_one(documents).collect()) == sorted(set(groups.values()))
+    # One doc_id with two texts: only the text that repeats an earlier document goes.
+    rows = [(1, prose(1, 80)), (5, prose(1, 80)), (5, prose(2, 80)), (7, prose(2, 80)), (None, prose(1, 80))]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, prose(1, 80)), (1, prose(1, 80)), (5, prose(2, 80))])
+
+
 def test_simhash_links_connect_all_near_marks(spark):
     draw = np.random.default_rng(3)
     centres = draw.integers(0, 1 << 63, 40, dtype=np.uint64)
