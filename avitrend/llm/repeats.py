@@ -163,13 +163,21 @@ def _cut_pieces(hot: frozenset[int]):
     return cut
 
 
-def _later_copies(table: pa.Table) -> np.ndarray:
-    """Which pieces equal one that starts earlier."""
+def _copies(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Which pieces are the earliest of their bytes, and which equal one that starts earlier.
+
+    Rows equal in doc_id and text have the same pieces at the same place,
+    which count once; the others are neither.
+    """
     piece = table["piece"].combine_chunks().dictionary_encode().indices.to_numpy()
-    order = np.lexsort([*(table[c].to_numpy() for c in ("start", *reversed(KEY))), piece])
-    later = np.zeros(len(piece), bool)
-    later[order[1:]] = piece[order[1:]] == piece[order[:-1]]
-    return later
+    where = [table[c].to_numpy() for c in (*KEY, "start")]
+    order = np.lexsort([*reversed(where), piece])
+    new = np.any([np.diff(column[order], prepend=column[order[:1]] - 1) != 0 for column in (piece, *where)], axis=0)
+    order = order[new]
+    first, later = np.zeros((2, len(piece)), bool)
+    first[order] = np.diff(piece[order], prepend=-1) != 0
+    later[order] = ~first[order]
+    return first, later
 
 
 def _repeats(table: pa.Table) -> tuple[np.ndarray, ...]:
@@ -212,9 +220,9 @@ def _search_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     def search(table: pa.Table) -> Iterator[pa.RecordBatch]:
         table = shared(table)
-        later = _later_copies(table)
+        first, later = _copies(table)
         yield from table.filter(pa.array(later)).select(names).to_batches()
-        table = shared(table.filter(pa.array(~later)))
+        table = shared(table.filter(pa.array(first)))
         if len(table):
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(_repeats(table), kinds)], names)
 

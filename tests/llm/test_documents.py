@@ -86,6 +86,18 @@ def test_repeat_summary(documents, texts, monkeypatch, hot):
     assert rows == brute.repeats(dict(enumerate(texts)))
 
 
+def test_a_row_held_twice_keeps_its_text(spark):
+    # A union keeps both copies apart, and the small table of runs is broadcast to them.
+    text, other = prose(40, 60), prose(41, 60)
+    rows = spark.createDataFrame([(1, text, len(text)), (None, other, len(other))], "doc_id long, text string, n_chars long").coalesce(1)
+    later = spark.createDataFrame([(2, f"{text} end", len(text) + 4)], rows.schema)
+    docs = rows.union(rows).union(later).union(later)
+    kept = sorted((r.doc_id or 0, r.text, r.n_chars) for r in repeats.remove_repeats(docs).collect())
+    assert kept == [(0, other, len(other))] * 2 + [(1, text, len(text))] * 2 + [(2, " end", 4)] * 2
+    assert sorted((r.doc_id or 0, r.n_removed) for r in repeats.repeat_summary(docs).collect()) == [
+        (0, 0), (0, 0), (1, 0), (1, 0), (2, len(text)), (2, len(text))]
+
+
 def test_remove_repeats_keeps_characters_whole(spark):
     shared = "größer öäü " * 12
     docs = spark.createDataFrame([(1, shared, 1), (2, f"é{shared}ß Rest", 2), (3, None, None)], "doc_id long, text string, n_chars long")
