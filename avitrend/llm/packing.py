@@ -10,6 +10,7 @@ among the pieces of their length.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import zlib
@@ -25,8 +26,9 @@ from avitrend.session import materialize
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
-#: Fillings that the search looks at for one sequence before it takes the best so far.
-SEARCH_NODES = 400
+#: Fillings that the search looks at for one sequence before it takes the best so far; each number gives a plan,
+#: as a longer search fills one sequence better but may leave worse stock for the others.
+SEARCH_NODES = (10, 400, 2000)
 
 #: Distinct strings without spaces that a task remembers the ids of.
 REMEMBERED_WORDS = 1_000_000
@@ -125,16 +127,18 @@ class _Stock:
         self.refresh()
 
     def refresh(self) -> None:
-        """``below[n]``: the greatest length in stock of at most n, or 0."""
+        """``below[n]``: the greatest length in stock of at most n, or 0.  ``shortest``: the least length in stock."""
         lengths = np.arange(len(self.counts))
+        self.shortest = int(np.argmax(self.counts > 0))
         self.below = np.maximum.accumulate(np.where(self.counts > 0, lengths, 0)).tolist()
 
     def filling(self, room: int, nodes: int) -> list[int]:
         """Lengths in stock that fill ``room`` with little waste, longest first.
 
         The first branch is the best fit, which stands until a branch wastes
-        less.  A branch ends where nothing more fits; shorter last pieces are
-        dominated by the longest that fits and not tried.
+        less.  Where nothing fits beside the longest piece that fits, it
+        dominates all shorter last pieces, so the search goes on with lengths
+        that leave room for one more piece.
         """
         best: list[int] = []
         waste = room
@@ -152,7 +156,7 @@ class _Stock:
                     if rest and self.below[rest]:
                         visit(rest, length, now)
                     elif rest:
-                        return
+                        length = min(length, room - self.shortest + 1)
                     if nodes <= 0:
                         return
                 length = self.below[length - 1]
@@ -161,7 +165,7 @@ class _Stock:
         return best
 
 
-def plan_sequences(counts: dict[int, int], capacity: int, nodes: int = SEARCH_NODES) -> list[tuple[int, list[int]]]:
+def plan_sequences(counts: dict[int, int], capacity: int, nodes: int) -> list[tuple[int, list[int]]]:
     """Fill sequences from ``counts`` pieces of each length.
 
     Returns (copies, lengths) for each kind of filling.  Every step lowers
@@ -186,12 +190,16 @@ def plan_sequences(counts: dict[int, int], capacity: int, nodes: int = SEARCH_NO
 
 
 def best_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
-    """Bin completion, or plain best fit where that needs fewer sequences."""
-    fitted = plan_sequences(counts, capacity, 0)
+    """Bin completion with short or long searches, or plain best fit, whichever needs fewest sequences."""
     least = -(-sum(length * count for length, count in counts.items()) // capacity)
-    if sum(copies for copies, _ in fitted) == least:
-        return fitted
-    return min(plan_sequences(counts, capacity), fitted, key=lambda plan: sum(copies for copies, _ in plan))
+    best, size = [], math.inf
+    for nodes in (0, *SEARCH_NODES):
+        plan = plan_sequences(counts, capacity, nodes)
+        if (needed := sum(copies for copies, _ in plan)) < size:
+            best, size = plan, needed
+        if size == least:
+            break
+    return best
 
 
 def pack_documents(documents: DataFrame, capacity: int = 2048, tokenizer_path: str | None = None) -> DataFrame:

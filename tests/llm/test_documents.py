@@ -217,6 +217,21 @@ def test_plan_uses_every_piece_once_and_wastes_little():
     assert sum(copies for copies, _ in plan) <= 1.01 * sum(k * v for k, v in counts.items()) / 2048
 
 
+def test_two_shorter_pieces_fill_what_one_long_piece_leaves_open():
+    plan = packing.best_plan({1000: 1000, 900: 1000, 524: 2000}, 2048)
+    assert sum(copies for copies, _ in plan) == 1500
+    draw = np.random.default_rng(8)
+    counts = {int(k): int(v) for k, v in zip(*np.unique(draw.integers(300, 901, 400_000), return_counts=True))}
+    plan = packing.best_plan(counts, 2048)
+    used = Counter()
+    for copies, lengths in plan:
+        assert sum(lengths) <= 2048
+        for length in lengths:
+            used[length] += copies
+    assert used == Counter(counts)
+    assert sum(copies for copies, _ in plan) <= 1.01 * sum(k * v for k, v in counts.items()) / 2048
+
+
 def test_token_rollup_follows_changes(spark, documents, tmp_path):
     counts = token_counts.count_tokens(documents).cache()
     rollup = str(tmp_path)
