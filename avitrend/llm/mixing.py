@@ -9,6 +9,7 @@ are DataFrame operations; only sums over all documents reach the driver.
 from __future__ import annotations
 
 import math
+import warnings
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ LEAST_SURPRISE = 20.0
 #: Gradient steps, and the share of a target that may be left open.
 STEPS = 30
 TOLERANCE = 1e-6
+#: How often a document is used at most; more repeats teach a model little.
+MOST_COPIES = 4.0
+#: The share of its target by which a domain may miss it without a warning.
+MISSED = 0.01
 
 
 def domain() -> Column:
@@ -112,10 +117,11 @@ def document_rates(documents: DataFrame, labels: DataFrame, weights: dict[str, f
     """How often to use each document so that domains get their target tokens.
 
     The domain with the greatest weight keeps its tokens, and the others get
-    theirs in proportion, but never more than they have, so nothing needs to
-    be repeated.  Rates start at one and follow the gradient of the squared
-    distance from the targets, scaled by the tokens that domains share, and
-    are held at zero or more.
+    theirs in proportion; documents of scarce domains have rates above one.
+    Rates start at one and follow the gradient of the squared distance from
+    the targets, scaled by the tokens that domains share, and are held between
+    zero and ``MOST_COPIES``.  A warning names the domains whose targets
+    cannot be reached so.
 
     Returns doc_id, tokens, a column with the chance of each domain, and rate.
     A null text has no tokens.  All rows are kept, also those with null or
@@ -128,23 +134,31 @@ def document_rates(documents: DataFrame, labels: DataFrame, weights: dict[str, f
     have = members.agg(*(F.sum(F.col("tokens") * F.col(name)).alias(name) for name in domains)).first()
     have = {name: have[name] or 0.0 for name in domains}
     lead = max(weights, key=weights.get)
-    target = {name: min(have[name], have[lead] * weights[name] / weights[lead]) for name in domains}
-    rate = F.lit(1.0)
+    target = {name: have[lead] * weights[name] / weights[lead] for name in domains}
+    rate = best = F.lit(1.0)
+    least, reached = math.inf, target
     total = sum(have.values())
     for _ in range(STEPS if total else 0):
-        active = (F.col("_rate") > 0).cast("int")
+        active = ((F.col("_rate") > 0) & (F.col("_rate") < MOST_COPIES)).cast("int")
         sums = members.withColumn("_rate", rate).agg(
             *(F.sum(F.col("_rate") * F.col("tokens") * F.col(name)).alias(name) for name in domains),
             *(F.sum(active * F.col("tokens") * F.col(a) * F.col(b)).alias(f"{a} {b}")
               for i, a in enumerate(domains) for b in domains[i:])).first()
         gap = [sums[name] - target[name] for name in domains]
+        if (distance := sum(value ** 2 for value in gap)) < least:
+            best, least, reached = rate, distance, {name: sums[name] for name in domains}
         if max(map(abs, gap)) <= TOLERANCE * total:
             break
         shared = [[sums[f"{domains[min(i, k)]} {domains[max(i, k)]}"] + (1e-6 * total if i == k else 0.0)
                    for k in range(len(domains))] for i in range(len(domains))]
         step = _solve(shared, gap)
-        rate = F.greatest(F.lit(0.0), rate - sum((F.col(name) * size for name, size in zip(domains, step)), F.lit(0.0)))
-    return members.withColumn("rate", rate)
+        moved = rate - sum((F.col(name) * size for name, size in zip(domains, step)), F.lit(0.0))
+        rate = F.least(F.lit(MOST_COPIES), F.greatest(F.lit(0.0), moved))
+    missed = [f"{name} has {reached[name]:.0f} of {target[name]:.0f} tokens" for name in domains
+              if abs(reached[name] - target[name]) > MISSED * target[name]]
+    if missed:
+        warnings.warn(f"mixture targets out of reach: {', '.join(missed)}", stacklevel=2)
+    return members.withColumn("rate", best)
 
 
 def mix(documents: DataFrame, labels: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:

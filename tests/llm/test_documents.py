@@ -272,6 +272,19 @@ def test_rates_meet_targets(spark):
     assert sum(i in kept for i, _, _, t in rows if t) < 0.5 * sum(t for *_, t in rows)
 
 
+def test_scarce_domains_are_repeated_to_meet_their_weights(spark):
+    rows = [(i, prose(i, 100) + (" vile" * (i % 9 == 0)) + (" junk |" * (i % 9 == 1)), int(i % 9 != 1), int(i % 9 == 0)) for i in range(720)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    weights = {"sound": 0.6, "rough": 0.2, "toxic": 0.2}
+    rates = mixing.document_rates(docs, docs, weights).collect()
+    totals = {name: sum(r.rate * r.tokens * r[name] for r in rates) for name in weights}
+    for name, weight in weights.items():
+        assert totals[name] / sum(totals.values()) == pytest.approx(weight, rel=0.01)
+    with pytest.warns(UserWarning, match="out of reach: .*toxic has"):
+        rates = mixing.document_rates(docs, docs, {"sound": 0.56, "rough": 0.05, "toxic": 0.39}).collect()
+    assert max(r.rate for r in rates) <= mixing.MOST_COPIES
+
+
 def operators(spark, docs):
     labels = docs.selectExpr("doc_id", "cast(doc_id % 3 > 0 as int) quality", "cast(doc_id % 4 = 0 as int) toxic")
     labelled = docs.selectExpr("text", "cast(doc_id % 4 = 0 as int) toxic")
