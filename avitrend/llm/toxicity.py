@@ -1,7 +1,7 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one that
-adds what is telling of toxic text.  A window of a few words that compresses
+One zstandard dictionary is trained on ordinary text.  The other is the same
+with the word stems appended that tell toxic text apart.  A window of a few words that compresses
 better with the second is closer to toxic text.  How much better the windows
 of a text do is turned into a probability by a logistic fit on texts that
 trained neither dictionary.
