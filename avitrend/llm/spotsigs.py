@@ -3,8 +3,9 @@
 Every occurrence of a common word (an anchor) yields one signature: the
 anchor and the next content words after it.  Boilerplate rarely has such
 running prose, so the set of signatures describes what a text says.  Two
-sets of very different size cannot be alike, so sets are put in length
-partitions, and a comparison stops as soon as its bound is out of reach.
+sets of very different size cannot be alike, so each set has a length
+partition, and near sets are at most one partition apart.  The likeness of
+given pairs is always worked out in full.
 """
 
 from __future__ import annotations
