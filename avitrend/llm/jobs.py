@@ -1,6 +1,6 @@
 """One job for each text operator: (spark, folder) to a table.
 
-``folder`` holds the tables documents, pages and labels as Parquet.
+``folder`` holds the tables documents, pages, labels and benchmark as Parquet.
 """
 
 from __future__ import annotations
@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from avitrend.llm import mixing, packing, quality, repeats, shards, simhash, spotsigs, toxicity, warc
+from avitrend.llm import mixing, packing, quality, repeats, search, shards, simhash, spotsigs, toxicity, warc
 from avitrend.llm.common import read_table
-from avitrend.session import scratch_path
+from avitrend.session import materialize, scratch_path
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +68,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that sound, rough and toxic text meet their shares."""
     return mixing.document_rates(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    index = materialize(search.build_index(read_table(spark, folder, "documents")), "search-index")
+    return search.search(index, read_table(spark, folder, "benchmark"))
