@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from avitrend.llm import mixing, packing, quality, repeats, search, shards, simhash, spotsigs, toxicity, warc
+from avitrend.llm import language_model, mixing, packing, quality, repeats, search, shards, simhash, spotsigs, toxicity, warc
 from avitrend.llm.common import read_table
 from avitrend.session import materialize, scratch_path
 
@@ -74,3 +74,13 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match the words of each benchmark item best."""
     index = materialize(search.build_index(read_table(spark, folder, "documents")), "search-index")
     return search.search(index, read_table(spark, folder, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of all documents; every seventh by checksum is held out of training."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = language_model.train(documents.where(~held_out))
+    return language_model.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")

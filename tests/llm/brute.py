@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import xxhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def lower(text: str | None) -> str:
+    return "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
 
 
 def simhash(text: str | None) -> int:
-    words = WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
+    words = WORD.findall(lower(text))
     if not words:
         return 0
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))]
@@ -64,3 +70,43 @@ def statistics(text: str | None) -> tuple[int, ...]:
     repeated = {i + k for i in range(len(words) - 2) if windows[tuple(words[i:i + 3])] > 1 for k in range(3)}
     return (len(words), sum(map(len, words)), sum((text or "").count(c) for c in "#*$%&|<>"),
             len(lines) - len(set(lines)), len(repeated))
+
+
+def best_documents(documents: list[tuple], queries: list[tuple], top: int = 10) -> list[tuple]:
+    """(item, rank, document, score) of the best documents of each query."""
+    counts = {i: Counter(TERM.findall(lower(text))) for i, text in documents}
+    counts = {i: terms for i, terms in counts.items() if terms}
+    length = {i: sum(terms.values()) for i, terms in counts.items()}
+    holding = Counter(term for terms in counts.values() for term in terms)
+    found = []
+    for item, text in queries:
+        weights = {t: math.floor(1000 * math.log((2 * len(counts) + 2) / (2 * holding[t] + 1))) for t in set(TERM.findall(lower(text)))}
+        scores = []
+        for i, terms in counts.items():
+            normaliser = 10 + 90 * length[i] * len(counts) // sum(length.values())
+            score = sum(w * (10 ** 9 * terms[t] // (1000 * terms[t] + 8 * normaliser)) for t, w in weights.items() if terms[t])
+            scores += [(-score, i)] * (score > 0)
+        found += [(item, rank + 1, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:top])]
+    return found
+
+
+def prefix_nodes(conversations: dict[int, list[tuple[str, str]]]) -> set[tuple]:
+    """All nodes of the prefix trie of conversations, each a list of (role, text)."""
+    members, children = defaultdict(list), defaultdict(list)
+    for conv_id, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    leaves, saved = {}, {}
+    for node in sorted(members, key=len, reverse=True):
+        words = len(WORD.findall(node[-1][1])) if node else 0
+        below = children[node]
+        leaves[node] = sum(leaves[child] for child in below) or 1
+        saved[node] = (len(members[node]) - 1) * words + sum(saved[child] for child in below)
+        if node:
+            children[node[:-1]].append(node)
+
+    def ends(node: tuple) -> str:
+        return hashlib.sha256(",".join(str(c) for c in sorted(members[node]) if len(conversations[c]) == len(node)).encode()).hexdigest()
+
+    return {(min(found), len(node), min(members[node[:-1]]) if node else None, len(found), len(children[node]), leaves[node],
+             saved[node], ends(node)) for node, found in members.items()}
