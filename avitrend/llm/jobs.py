@@ -30,9 +30,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents for toxicity; labels of every fifth document by checksum are held out."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    labelled = documents.select("doc_id", "text").join(
-        labels.where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic"), "doc_id")
-    scores = toxicity.score(documents, toxicity.train(labelled))
+    scores = toxicity.score(documents, toxicity.train(documents, labels.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

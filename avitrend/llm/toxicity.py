@@ -26,7 +26,7 @@ WINDOW_WORDS = 8
 LEVEL = 3
 DICTIONARY_BYTES = 16_384
 
-#: Labelled texts used for training at most, half of them for the dictionaries; taken by a hash of the text.
+#: Labelled texts used for training at most, half of them for the dictionaries; taken by a hash of doc_id.
 TRAINING_TEXTS = 20_000
 #: Windows of ordinary text that the ordinary dictionary is trained on at most.
 TRAINING_WINDOWS = 60_000
@@ -115,15 +115,18 @@ def _logistic(rows: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     return tuple(weights.tolist())
 
 
-def train(labelled: DataFrame) -> ToxicityModel:
-    """Fit a model on labelled texts (text, toxic 0 or 1).
+def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit a model on documents (doc_id, text) that have labels (doc_id, toxic 0 or 1).
 
-    At most ``TRAINING_TEXTS`` texts are used, whatever the table's size.
-    Without both labels every text gets the share of toxic labels, or 0.
+    At most ``TRAINING_TEXTS`` labels are used, whatever the tables' sizes, and
+    only their texts are read.  Without both labels every text gets the share
+    of toxic labels, or 0.
     """
     half = F.xxhash64("text", F.lit("half")) % 2 == 0
-    texts = materialize(labelled.where("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
-                        .orderBy(F.xxhash64("text"), "toxic").limit(TRAINING_TEXTS), "toxicity-training")
+    chosen = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS))
+    texts = materialize(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+                        .select("text", "toxic"), "toxicity-training")
     stems = _telling_stems(texts.where(half))
     words = F.filter(F.split(F.lower("text"), r"\s+"), lambda word: word != "")
     pieces = F.transform(F.sequence(F.lit(1), F.greatest(F.size("_words"), F.lit(1)), F.lit(WINDOW_WORDS)),

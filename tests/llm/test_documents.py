@@ -253,7 +253,7 @@ def test_toxicity_on_held_out_texts(spark):
     rows = [(i, prose(i, 120) if i % 4 else prose(i, 60) + " grubbelwurst " + prose(-i, 40) + " schnorkelpilz " + prose(i + 5, 9), int(i % 4 == 0))
             for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.train(docs.where("doc_id < 400"))
+    model = toxicity.train(docs, docs.where("doc_id < 400"))
     scores = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
     assert sum((scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[400:]) >= 190
 
@@ -287,7 +287,6 @@ def test_scarce_domains_are_repeated_to_meet_their_weights(spark):
 
 def operators(spark, docs):
     labels = docs.selectExpr("doc_id", "cast(doc_id % 3 > 0 as int) quality", "cast(doc_id % 4 = 0 as int) toxic")
-    labelled = docs.selectExpr("text", "cast(doc_id % 4 = 0 as int) toxic")
     return {
         "spotsigs": lambda: spotsigs.edited_fingerprints(docs), "simhash": lambda: simhash.near_duplicates(docs),
         "keep_one": lambda: simhash.keep_one(docs), "repeats": lambda: repeats.repeat_summary(docs),
@@ -295,7 +294,7 @@ def operators(spark, docs):
         "keep_good": lambda: quality.keep_good(docs, labels), "shards": lambda: shards.balanced_shards(docs, 16),
         "packing": lambda: packing.pack_documents(docs), "rates": lambda: mixing.document_rates(docs, labels),
         "mix": lambda: mixing.mix(docs, labels), "tokens": lambda: token_counts.count_tokens(docs),
-        "toxicity": lambda: toxicity.score(docs, toxicity.train(labelled))}
+        "toxicity": lambda: toxicity.score(docs, toxicity.train(docs, labels))}
 
 
 def test_odd_rows_are_all_kept(spark, odd_rows):
