@@ -30,7 +30,7 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: as a longer search fills one sequence better but may leave worse stock for the others.
 SEARCH_NODES = (10, 400, 2000)
 
-#: Distinct strings without spaces that a task remembers the ids of.
+#: Distinct strings without spaces, and words inside them, that a task remembers the ids of.
 REMEMBERED_WORDS = 1_000_000
 
 
@@ -54,26 +54,33 @@ class WordTokenizer:
         self.words = regex.compile(self.WORDS).findall
         self.plain = re.compile(self.PLAIN).fullmatch
         self.known: dict[str, bytes] = {}
+        self.word_ids: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def learn(self, strings: list[str]) -> None:
-        ids = np.array(self.tokenizer.encode(" ".join(strings), add_special_tokens=False).ids, "<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        last = np.cumsum([1 if string.isalpha() else len(self.words(string)) for string in strings]) - 1
-        if len(ends) != last[-1] + 1:
-            raise ValueError("the tokenizer does not encode words on their own")
-        data = ids.tobytes()
-        start = 0
-        for string, end in zip(strings, (ends[last] * 4).tolist()):
-            self.known[string] = data[start:end]
-            start = end
+        """Remember the ids of strings without spaces; each word inside them is encoded once."""
+        words = [[string] if string.isalpha() else self.words(string) for string in strings]
+        new = list(set().union(*words) - self.word_ids.keys())
+        if new:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) != len(new):
+                raise ValueError("the tokenizer does not encode words on their own")
+            data, start = ids.tobytes(), 0
+            for word, end in zip(new, (4 * ends).tolist()):
+                self.word_ids[word] = data[start:end]
+                start = end
+        ids_of = self.word_ids.__getitem__
+        self.known.update((string, b"".join(map(ids_of, inner))) for string, inner in zip(strings, words))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
+        if len(self.word_ids) > REMEMBERED_WORDS:
+            self.word_ids.clear()
         split = [text.lower().split() if self.plain(text) else None for text in texts]
         new = list(set().union(*filter(None, split)) - self.known.keys())
         for at in range(0, len(new), 20_000):
