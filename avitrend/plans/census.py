@@ -20,24 +20,27 @@ class Census:
     Reusing one object inside a job lets Spark reuse identical shuffles.
 
     With ``text_separator`` the visits, records and measurements are read from
-    ``event.txt``, ``occurrence.txt`` and ``measurement.txt`` in the folder.
+    ``event.txt``, ``occurrence.txt`` and ``measurement.txt`` (a file or a
+    folder of files each) in ``text_dir``, by default the same folder.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str,
-                 project_name: str = DEFAULT_PROJECT_NAME, text_separator: str | None = None):
+                 project_name: str = DEFAULT_PROJECT_NAME, text_separator: str | None = None,
+                 text_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.project_name = project_name
         self.text_separator = text_separator
+        self.text_dir = text_dir or data_dir
 
     def _delivered(self, name: str, from_text, from_parquet) -> DataFrame:
         if self.text_separator is None:
             return from_parquet(self.spark, self.data_dir)
-        return from_text(self.spark, f"{self.data_dir.rstrip('/')}/{name}.txt", self.text_separator)
+        return from_text(self.spark, f"{self.text_dir.rstrip('/')}/{name}.txt", self.text_separator)
 
     def as_of(self, moment: str) -> Census:
         """The census from the rows modified before ``moment``; those without a time count as oldest."""
-        earlier = Census(self.spark, self.data_dir, self.project_name, self.text_separator)
+        earlier = Census(self.spark, self.data_dir, self.project_name, self.text_separator, self.text_dir)
         known = F.col("modified").isNull() | (F.col("modified") < F.lit(moment).cast("timestamp"))
         earlier.events, earlier.occurrences = self.events.where(known), self.occurrences.where(known)
         return earlier

@@ -32,7 +32,6 @@ from avitrend.operators import (
 from avitrend.plans.census import Census
 from avitrend.session import materialize, scratch_path
 from avitrend.sources import tables
-from avitrend.sources.delimited import read_delimited_export
 
 
 # Loads -------------------------------------------------------------------
@@ -426,10 +425,10 @@ def _with_lineage(c: Census, chosen: DataFrame) -> DataFrame:
 # Publication ----------------------------------------------------------------
 
 def _exported(rows: DataFrame, write, path: str | None) -> DataFrame:
-    """Write an export into the new folder ``path`` and read it back."""
-    path = path or scratch_path(rows.sparkSession, "export")
-    write(rows, path)
-    return read_delimited_export(rows.sparkSession, path, rows.schema)
+    """Write an export into the new folder ``path``; returns its rows from a stored copy."""
+    stored = materialize(rows, "exported-rows")
+    write(stored, path or scratch_path(rows.sparkSession, "export"))
+    return stored
 
 
 def times_export(spark: SparkSession, data_dir: str,
@@ -446,6 +445,8 @@ def site_export(spark: SparkSession, data_dir: str, distinct: bool = False,
                 path: str | None = None) -> DataFrame:
     """Write the site table as text and return its rows."""
     c = Census(spark, data_dir)
+    # Both the rows and the site positions come from the current visits.
+    c.visits = materialize(c.visits.drop("eventRemarks"), "current-visits")
     return _exported(publish.site_table(c.area_survey, c.visits, distinct), publish.write_sites, path)
 
 

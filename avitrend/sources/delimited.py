@@ -4,7 +4,8 @@ Field delivery tools often send ``event.txt``, ``occurrence.txt`` and a
 measurement file as UTF-8 text.  These readers load every field as text,
 select and cast columns by name (a text schema applied by position would
 silently shift columns), and keep file order in ``lineNumber``.  An empty
-field reads as empty text and the text ``NA`` as missing.
+field reads as empty text and the text ``NA`` as missing.  Quoted fields may
+hold separators and line breaks.
 """
 
 from __future__ import annotations
@@ -13,18 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from avitrend.functions.text import clean_text
+from avitrend.sources.records import read_fields
 from avitrend.sources.tables import EVENT_COLUMNS, MEASUREMENT_COLUMNS, OCCURRENCE_COLUMNS
 
+POSITION = "_position"
+
 
 def _read_text_table(spark: SparkSession, path: str, sep: str) -> DataFrame:
-    return (spark.read
-            .option("header", True)
-            .option("sep", sep)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("multiLine", False)
-            .option("encoding", "UTF-8")
-            .csv(path))
+    return read_fields(spark, path, sep, position=POSITION)
 
 
 def with_file_order(df: DataFrame, column: str = "lineNumber") -> DataFrame:
@@ -53,7 +50,7 @@ def with_file_order(df: DataFrame, column: str = "lineNumber") -> DataFrame:
 
 def _typed_text(df: DataFrame, columns: list[tuple[str, str]], clean: bool) -> DataFrame:
     if "lineNumber" not in df.columns:
-        df = with_file_order(df)
+        df = df.withColumnRenamed(POSITION, "lineNumber")
     present = set(df.columns)
     exprs = []
     for name, dtype in columns:
@@ -114,9 +111,6 @@ def read_delimited_export(spark: SparkSession, path: str, schema=None,
     reader would turn both into missing).  Pass ``schema`` to get the
     written types back; otherwise every column is text.
     """
-    reader = (spark.read.option("header", True).option("sep", sep)
-              .option("quote", '"').option("escape", '"')
-              .option("nullValue", "\u0000"))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    types = {field.name: field.dataType.simpleString() for field in schema or []}
+    rows = read_fields(spark, path, sep, types, nullValue="\u0000")
+    return rows.select(*schema.names) if schema else rows
