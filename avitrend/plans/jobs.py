@@ -20,8 +20,10 @@ from avitrend.constants import (
     DEFAULT_PUBLISHED,
 )
 from avitrend.operators import (
+    change,
     conditions,
     coverage,
+    limits,
     publish,
     quality,
     revisions,
@@ -219,6 +221,12 @@ def trend_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.trend_index(c.area_survey, c.records)
 
 
+def trend_index_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend index with 95% limits from resampled visits."""
+    c = Census(spark, data_dir)
+    return limits.trend_index_limits(c.area_survey, c.records)
+
+
 def publication_changes(spark: SparkSession, data_dir: str, published: str = DEFAULT_PUBLISHED) -> DataFrame:
     """Trend indices that deliveries and revisions since ``published`` added, removed or changed."""
     now = Census(spark, data_dir)
@@ -377,6 +385,27 @@ def panel_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.panel_peak(series.trend_panel(Census(spark, data_dir).stored_trend(with_lineage=False)))
 
 
+def imputed_series(spark: SparkSession, data_dir: str, min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
+    """Every year of each eligible series with an estimate from area and year effects."""
+    return change.imputed_series(Census(spark, data_dir).stored_trend(with_lineage=False), min_records)
+
+
+def multispecies_indicator(spark: SparkSession, data_dir: str, min_records: int = DEFAULT_MIN_RECORDS) -> DataFrame:
+    """One yearly figure for all taxa: their average relative change, chained from 100."""
+    return change.multispecies_indicator(Census(spark, data_dir).stored_trend(with_lineage=False), min_records)
+
+
+def taxon_growth_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly growth factor of each taxon over all areas, with 95% limits."""
+    return change.taxon_growth_rate(trend_index(spark, data_dir))
+
+
+def series_turning_points(spark: SparkSession, data_dir: str, min_records: int = DEFAULT_MIN_RECORDS,
+                          min_points: int = change.MIN_POINTS, gain: float = change.GAIN) -> DataFrame:
+    """The runs of years in which each series keeps its course."""
+    return change.series_turning_points(Census(spark, data_dir).stored_trend(with_lineage=False), min_records, min_points, gain)
+
+
 def most_recorded_series(trend_rows: DataFrame) -> DataFrame:
     """The series with the most trend rows (ties by area, then name): one row.
 

@@ -643,3 +643,46 @@ CENSUS_PUBLICATION_SQL = _with(TREND_BASE + [HABITAT, OBS, SURVEY], """
 PANEL_EXPORT_SQL = TREND_PANEL_SQL
 TREND_STREAM_REFRESH_SQL = _with(TREND_BASE, f"SELECT {TREND_COLUMNS} FROM trend")
 SURVEY_STREAM_INGEST_SQL = SURVEY_TABLE_SQL
+
+# Series values: the index summed over Latin names; null where any of them is null or negative.
+VALUES = ("series_values", """
+  SELECT sampleAreaID, vernacularName, year,
+         CASE WHEN count(trendIndexValue) = count(*) AND min(trendIndexValue) >= 0
+              THEN sum(trendIndexValue) END AS value
+  FROM trend WHERE vernacularName IS NOT NULL AND year IS NOT NULL
+  GROUP BY sampleAreaID, vernacularName, year""")
+
+MULTISPECIES_INDICATOR_SQL = _with(TREND_BASE + [STATS, VALUES, ("steps", """
+  SELECT vernacularName, CAST(unnest(generate_series(before + 1, year)) AS INTEGER) AS year,
+         ln(value / earlier) / (year - before) AS step
+  FROM (SELECT v.vernacularName, v.year, v.value,
+               lag(v.year) OVER w AS before, lag(v.value) OVER w AS earlier
+        FROM series_values v JOIN stats s ON s.sampleAreaID IS NOT DISTINCT FROM v.sampleAreaID
+             AND s.vernacularName = v.vernacularName
+        WHERE s.N >= 3 AND v.value > 0
+        WINDOW w AS (PARTITION BY v.sampleAreaID, v.vernacularName ORDER BY v.year))
+  WHERE before IS NOT NULL"""), ("changes", """
+  SELECT year, avg(step) AS change, count(*) AS taxa, sum(series) AS series
+  FROM (SELECT vernacularName, year, avg(step) AS step, count(*) AS series FROM steps GROUP BY ALL)
+  GROUP BY year"""), ("chain", """
+  SELECT CAST(unnest(generate_series(min(year) - 1, max(year))) AS INTEGER) AS year, min(year) AS first
+  FROM changes HAVING count(*) > 0""")], """
+  SELECT k.year,
+         CASE WHEN count(*) FILTER (WHERE c.year IS NULL AND k.year >= k.first) OVER w = 0
+              THEN 100 * exp(coalesce(sum(c.change) OVER w, 0)) END AS indicator,
+         CAST(coalesce(c.taxa, 0) AS BIGINT) AS taxa, CAST(coalesce(c.series, 0) AS BIGINT) AS series
+  FROM chain k LEFT JOIN changes c ON c.year = k.year WINDOW w AS (ORDER BY k.year)""")
+
+TAXON_GROWTH_RATE_SQL = _with(TREND_BASE + [VALUES, ("centred", """
+  SELECT vernacularName, sampleAreaID, year - avg(year) OVER w AS x, ln(value) - avg(ln(value)) OVER w AS y
+  FROM series_values WHERE value > 0 WINDOW w AS (PARTITION BY vernacularName, sampleAreaID)"""), ("fits", """
+  SELECT vernacularName, CAST(count(DISTINCT coalesce('=' || sampleAreaID, '')) AS BIGINT) AS areas,
+         CAST(count(*) AS BIGINT) AS n, sum(x * x) AS xx, sum(x * y) / nullif(sum(x * x), 0) AS slope
+  FROM centred GROUP BY vernacularName"""), ("errors", """
+  SELECT f.vernacularName, f.areas, f.n, f.slope,
+         CASE WHEN f.n - f.areas - 1 >= 1
+              THEN 1.96 * sqrt(sum((c.y - f.slope * c.x) ** 2) / (f.n - f.areas - 1) / nullif(f.xx, 0)) END AS error
+  FROM fits f JOIN centred c ON c.vernacularName = f.vernacularName
+  GROUP BY f.vernacularName, f.areas, f.n, f.slope, f.xx""")], """
+  SELECT vernacularName, areas, n AS "values", exp(slope) AS growthFactor,
+         exp(slope - error) AS lower, exp(slope + error) AS upper FROM errors""")

@@ -23,7 +23,8 @@ def connections(small_dir, odd_dir):
 def test_job_matches_reference(spark, connections, tables, name):
     data_dir, con = connections[tables]
     df = getattr(jobs, name)(spark, data_dir)
-    report = diff(df, con, getattr(reference_sql, name.upper() + "_SQL"))
+    # Least squares add up squares in an order that changes the last digits.
+    report = diff(df, con, getattr(reference_sql, name.upper() + "_SQL"), digits=9 if name == "taxon_growth_rate" else 12)
     assert report is None, report
 
 
