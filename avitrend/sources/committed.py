@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Callable, Iterable
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from avitrend.sources.files import Files
@@ -62,18 +64,18 @@ class CommittedOutput:
         found = [m for m in self._markers() if m.get("run") == run_id]
         return found[-1] if found else None
 
+    def commits(self) -> dict[str, dict]:
+        """The first commit of every run, by run."""
+        found: dict[str, dict] = {}
+        for marker in self._markers():
+            found.setdefault(marker["run"], marker)
+        return found
+
     def latest(self) -> dict | None:
         """The newest commit of any run."""
         markers = self._markers()
         return markers[-1] if markers else None
 
-    def _next_attempt(self, run_id: str) -> str:
-        taken = self.files.list(_join(self.base, f"run={run_id}"))
-        n = 1
-        while f"attempt={n}" in taken:
-            n += 1
-        return f"run={run_id}/attempt={n}"
-
     def write(self, run_id: str, writer: Callable[[str], int], info: dict | None = None) -> dict:
         """Run ``writer(path)`` into a new attempt unless ``run_id`` is committed.
 
@@ -83,11 +85,18 @@ class CommittedOutput:
         done = self.committed(run_id)
         if done is not None:
             return done
-        rel = self._next_attempt(run_id)
+        rel = f"run={run_id}/attempt={uuid.uuid4().hex[:12]}"
         rows = writer(_join(self.base, rel))
         previous = self.latest()
         marker = {"run": run_id, "path": _join(self.base, rel), "rows": int(rows),
                   "sequence": (previous or {}).get("sequence", 0) + 1, **(info or {})}
         name = f"{marker['sequence']:08d}-{run_id}.json"
-        self.files.write(_join(self.base, MARKER_DIR, name), json.dumps(marker))
+        try:
+            self.files.write(_join(self.base, MARKER_DIR, name), json.dumps(marker))
+        except Py4JJavaError:
+            # Another caller with the same run may have committed in the meantime.
+            done = self.committed(run_id)
+            if done is None:
+                raise
+            return done
         return marker
