@@ -18,6 +18,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def packed(documents: DataFrame, *kept: str) -> DataFrame:
+    """``documents`` with all columns but ``kept`` in one struct, so that their names clash with no others."""
+    rest = [F.col(f"`{name}`") for name in documents.columns if name not in kept]
+    return documents.select(*kept, F.struct(*rest or [F.lit(0).alias("_")]).alias("_rest"))
+
+
+def unpacked(rows: DataFrame, columns: list[str], *kept: str) -> DataFrame:
+    """The columns that :func:`packed` was given, in their order."""
+    return rows.select(*(F.col(name) if name in kept else F.col("_rest").getField(name).alias(name) for name in columns))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of text each."""

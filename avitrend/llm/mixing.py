@@ -14,6 +14,7 @@ import warnings
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from avitrend.llm.common import packed, unpacked
 from avitrend.session import materialize
 
 #: Shares of the mixed tokens: sound prose, prose of low quality, toxic prose.
@@ -167,9 +168,10 @@ def mix(documents: DataFrame, labels: DataFrame, weights: dict[str, float] | Non
     The fraction of a rate is the chance of one more copy, drawn by a hash of
     doc_id, so a document gets the same draw each time.  Rows that repeat a
     doc_id share the mean of their rates; those without doc_id stay as they are.
+    An empty table stays empty.
     """
     rates = document_rates(documents, labels, weights).groupBy("doc_id").agg(F.avg("rate").alias("_rate"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) / float(1 << 30)
     copies = F.coalesce(F.floor(F.col("_rate") + draw), F.lit(1)).cast("int")
-    return (documents.join(rates, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies)))
-            .select(documents.columns))
+    copied = packed(documents, "doc_id").join(rates, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies)))
+    return unpacked(copied, documents.columns, "doc_id")

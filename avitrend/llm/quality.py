@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from avitrend.llm.common import packed, unpacked
 from avitrend.session import materialize
 
 SPACES = " \t\n\u000b\f\r"
@@ -215,7 +216,12 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass the base rules and the rules learned from ``labels``."""
+    """The documents that pass the base rules and the rules learned from ``labels``.
+
+    A null text has no words and goes.  Rows that repeat a document are judged
+    alike.  An empty table stays empty, and without labels only the base rules count.
+    """
     labelled = labels.where("quality is not null").select("doc_id").distinct()
     rules = learn_rules(text_statistics(documents.select("doc_id", "text").join(labelled, "doc_id", "left_semi")).drop("text"), labels)
-    return (text_statistics(documents).where(~base_failed() & rule_number(rules).isNull()).select(documents.columns))
+    judged = text_statistics(packed(documents, "doc_id", "text")).where(~base_failed() & rule_number(rules).isNull())
+    return unpacked(judged, documents.columns, "doc_id", "text")

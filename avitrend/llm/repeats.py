@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from avitrend.llm.common import text_slices
+from avitrend.llm.common import packed, text_slices, unpacked
 from avitrend.llm.suffixes import gram_hashes, permuted_common_prefixes, suffix_array
 from avitrend.session import materialize
 
@@ -342,14 +342,15 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """The documents with such strings cut from their texts, n_chars brought up to date.
 
     A cut that would split a character leaves it.  A text of repeats only
-    becomes empty; null texts stay null.
+    becomes empty; null texts stay null.  An empty table stays empty.
     """
     keyed = _keyed(documents)
     spans = materialize(repeated_spans(keyed), "repeated-spans").select(
         F.col("place").alias("_place"), F.col("version").alias("_version"), F.col("spans").alias("_spans"))
     text = F.coalesce("text", F.lit(""))
-    found = documents.join(spans, (F.coalesce("doc_id", F.lit(LOWEST)) == F.col("_place")) & (F.hash(text) == F.col("_version")), "left")
+    own = [name for name in ("doc_id", "text", "n_chars") if name in documents.columns]
+    found = packed(documents, *own).join(spans, (F.coalesce("doc_id", F.lit(LOWEST)) == F.col("_place")) & (F.hash(text) == F.col("_version")), "left")
     cut = found.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_without("text", "_spans")))
     if "n_chars" in documents.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast("long"))
-    return cut.select(documents.columns)
+    return unpacked(cut, documents.columns, *own)

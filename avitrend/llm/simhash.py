@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from avitrend.llm.common import text_slices
+from avitrend.llm.common import packed, text_slices, unpacked
 from avitrend.session import materialize
 
 WORDS_IN_SHINGLE = 3
@@ -210,10 +210,11 @@ def keep_one(documents: DataFrame) -> DataFrame:
 
     Where several texts share a doc_id, each is judged by its own group, so no
     group is lost.  Rows that repeat the doc_id that stays, and documents
-    without doc_id, stay.
+    without doc_id, stay.  An empty table stays empty.
     """
     marked = materialize(simhash(documents), "simhash")
     extra = _grouped(marked).where("doc_id != component_id").select(
         F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).distinct()
-    return documents.join(extra, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_version")),
-                          "left_anti").select(documents.columns)
+    kept = packed(documents, "doc_id", "text").join(
+        extra, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_version")), "left_anti")
+    return unpacked(kept, documents.columns, "doc_id", "text")

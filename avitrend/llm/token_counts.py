@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import os
-import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from avitrend.llm.common import text_slices
+from avitrend.sources.committed import CommittedOutput
 
 #: How byte_bpe_50k.tiktoken splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -66,27 +66,27 @@ def revisions(old: DataFrame, new: DataFrame) -> DataFrame:
     return deletes(old).unionByName(inserts(new))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+def _batches(spark: SparkSession, rollup: str) -> CommittedOutput:
+    return CommittedOutput(spark, rollup, "batches")
 
 
 def commit_batch(changes: DataFrame, rollup: str, batch: str) -> bool:
     """Add a batch of changes to the totals in folder ``rollup``; False if it is there already.
 
-    The batch is written under a name of its own and then renamed to
-    ``batch=<name>``, which happens wholly or not at all.  After a crash the
-    same call does what is missing.
+    The batch counts once its files are complete and a marker names them.  A
+    crash leaves at most files that no marker names, and of two callers with
+    the same batch one counts.
     """
-    spark = changes.sparkSession
-    if _exists(spark, f"{rollup}/batch={batch}/_SUCCESS"):
+    batches = _batches(changes.sparkSession, rollup)
+    if batches.committed(batch):
         return False
-    attempt = f"{rollup}/_attempts/{uuid.uuid4().hex}"
-    (changes.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-     .write.parquet(attempt))
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(rollup).getFileSystem(spark._jsc.hadoopConfiguration())
-    return files.rename(path(attempt), path(f"{rollup}/batch={batch}"))
+
+    def write(path: str) -> int:
+        (changes.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+         .write.parquet(path))
+        return changes.sparkSession.read.parquet(path).count()
+    batches.write(batch, write)
+    return True
 
 
 def totals(spark: SparkSession, rollup: str) -> DataFrame:
@@ -94,6 +94,9 @@ def totals(spark: SparkSession, rollup: str) -> DataFrame:
 
     Null sources and languages are keys of their own.
     """
-    return (spark.read.parquet(f"{rollup}/batch=*").groupBy(*KEYS)
+    paths = [marker["path"] for marker in _batches(spark, rollup).commits().values()]
+    schema = "source string, lang string, tokenizer string, documents long, tokens long"
+    changes = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return (changes.groupBy(*KEYS)
             .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
             .where("documents != 0 or tokens != 0"))

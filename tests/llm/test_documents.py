@@ -248,6 +248,23 @@ def test_token_rollup_follows_changes(spark, documents, tmp_path):
     assert {k: v for k, v in found.items() if k} == plain
 
 
+def test_interrupted_and_repeated_batches_count_once(spark, documents, tmp_path):
+    counts = token_counts.inserts(token_counts.count_tokens(documents).cache())
+    rollup = str(tmp_path)
+    assert token_counts.totals(spark, rollup).count() == 0
+    # What a caller leaves behind that stops before its marker, and one that commits between another's check and marker.
+    counts.write.parquet(f"{rollup}/batches/run=a/attempt=lost")
+    batches = token_counts._batches(spark, rollup)
+
+    def late(path):
+        assert token_counts.commit_batch(counts, rollup, "a")
+        counts.write.parquet(path)
+        return 1
+    batches.write("a", late)
+    assert not token_counts.commit_batch(counts, rollup, "a")
+    assert token_counts.totals(spark, rollup).agg({"documents": "sum"}).first()[0] == documents.count()
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults, spread thinly over otherwise like texts.
     rows = [(i, prose(i, 120) if i % 4 else prose(i, 60) + " grubbelwurst " + prose(-i, 40) + " schnorkelpilz " + prose(i + 5, 9), int(i % 4 == 0))
