@@ -440,10 +440,13 @@ def taxon_panel_slice(spark: SparkSession, data_dir: str, taxon: str | None = No
 
 
 def _with_lineage(c: Census, chosen: DataFrame) -> DataFrame:
-    """Fill in ``rawEventID`` for few series; visit IDs of other taxa are not gathered."""
+    """Fill in ``rawEventID`` for few series from the visits that recorded them."""
     chosen = materialize(chosen, "chosen-series")
-    names = chosen.select("vernacularName").distinct()
-    lineage = trend.event_lineage(c.area_survey, c.records.join(names, "vernacularName", "left_semi"))
+    names = chosen.where("vernacularName is not null").select("vernacularName").distinct()
+    records = c.records.join(names, "vernacularName", "left_semi")
+    areas = chosen.select("sampleAreaID").distinct()
+    visits = c.area_survey.join(areas, c.area_survey["sampleAreaID"].eqNullSafe(areas["sampleAreaID"]), "left_semi")
+    lineage = trend.event_lineage(visits.join(records.select("eventID"), "eventID", "left_semi"), records)
     same = F.lit(True)
     for key in trend.GROUP_KEYS:
         same = same & chosen[key].eqNullSafe(lineage[key])
