@@ -105,3 +105,28 @@ def test_refresh_after_its_progress_was_reset(spark, tmp_path):
     area = survey.area_visits(revisions.current_visits(events), golden.aliases(spark))
     batch = trend.trend_table(area, revisions.current_records(records), golden.history(spark), "P")
     assert Counter(spark_rows(trend_refresh.current_trend(spark, state))) == Counter(spark_rows(batch))
+
+
+def test_a_batch_writes_only_the_buckets_it_touches(spark, tmp_path):
+    events, records = golden.events(spark), _revised_records(spark)
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+
+    def refresh(rows, part):
+        rows.write.parquet(f"{landing}/{part}")
+        trend_refresh.start_trend_refresh(spark, events, golden.aliases(spark), golden.history(spark),
+                                          landing, state, "P").awaitTermination()
+        return trend_refresh._output(spark, state).latest()["folders"]["trend"]
+
+    first = refresh(records, "a")
+    late = records.where("individualCount is not null").orderBy("lineNumber").limit(1).selectExpr(
+        "*", "individualCount + 5 _more", "lineNumber + 1000 _line", "timestamp'2031-01-01' _time")
+    late = late.drop("individualCount", "lineNumber", "modified").withColumnsRenamed(
+        {"_more": "individualCount", "_line": "lineNumber", "_time": "modified"}).select(records.columns)
+    second = refresh(late, "b")
+    assert 1 <= sum(first.get(bucket) != folder for bucket, folder in second.items()) <= 2 < len(second)
+    area = survey.area_visits(revisions.current_visits(events), golden.aliases(spark))
+    batch = trend.trend_table(area, revisions.current_records(records.unionByName(late)), golden.history(spark), "P")
+    assert Counter(spark_rows(trend_refresh.current_trend(spark, state))) == Counter(spark_rows(batch))
+    # The same rows again, as after a lost marker, change nothing.
+    refresh(records, "c")
+    assert Counter(spark_rows(trend_refresh.current_trend(spark, state))) == Counter(spark_rows(batch))
