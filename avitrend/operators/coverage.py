@@ -140,3 +140,49 @@ def observer_effort(survey: DataFrame, names: DataFrame) -> DataFrame:
         F.sum(F.when(first, F.col("eventDurationValue"))).alias("visitMinutes"),
         F.count_distinct("_name").alias("observers"),
     )
+
+
+def rarefied_richness(survey: DataFrame, records: DataFrame, effort: int = DEFAULT_PLANNED_VISITS) -> DataFrame:
+    """Common names to expect per area and year from the same number of visits everywhere.
+
+    ``expectedTaxa`` is the mean number of names over every choice of ``effort``
+    of the area-year's visits: each name counts with the chance that the choice
+    holds a visit that recorded it.  It is null where there were fewer visits.
+    """
+    if effort < 1:
+        raise ValueError("effort must be one visit or more")
+    visits = survey.groupBy("sampleAreaID", "year").agg(F.count(F.lit(1)).alias("visits"))
+    named = records.where("eventID is not null and vernacularName is not null").select("eventID", "vernacularName").distinct()
+    recorded = (survey.select("eventID", "sampleAreaID", "year").join(named, "eventID")
+                .groupBy(F.col("sampleAreaID").alias("_area"), F.col("year").alias("_year"), "vernacularName")
+                .agg(F.count(F.lit(1)).alias("_with")))
+    # Visits drawn one by one, none of which recorded the name.
+    missed = F.aggregate(F.sequence(F.lit(0), F.lit(effort - 1)), F.lit(1.0), lambda chance, drawn: chance * F.greatest(
+        F.col("visits") - F.col("_with") - drawn, F.lit(0)) / (F.col("visits") - drawn))
+    same = F.col("sampleAreaID").eqNullSafe(F.col("_area")) & F.col("year").eqNullSafe(F.col("_year"))
+    return (visits.join(recorded, same, "left").groupBy("sampleAreaID", "year", "visits").agg(
+        F.count("vernacularName").alias("taxa"),
+        F.sum(F.when(F.col("visits") >= effort, F.when(F.col("_with").isNull(), 0.0).otherwise(1 - missed))).alias("expectedTaxa")))
+
+
+def seasonal_calendar(survey: DataFrame, records: DataFrame) -> DataFrame:
+    """How often and how numerous each common name is in every month, over all years and areas.
+
+    Visits that missed the name count as well, so months with many visits do not
+    stand out.  Only visits with a month from 1 to 12 are used.  ``frequency`` and
+    ``meanCount`` are null in months without any visit.
+    """
+    dated = survey.where(F.col("month").between(1, 12)).select("eventID", "month")
+    per_visit = (records.where("eventID is not null and vernacularName is not null").groupBy("eventID", "vernacularName")
+                 .agg(F.sum("individualCount").alias("total")))
+    seen = (dated.join(per_visit, "eventID").groupBy("vernacularName", "month")
+            .agg(F.count(F.lit(1)).alias("recorded"), F.coalesce(F.sum("total"), F.lit(0)).alias("total")))
+    calendar = (seen.groupBy("vernacularName")
+                .agg(F.map_from_entries(F.collect_list(F.struct("month", F.struct("recorded", "total")))).alias("_months"))
+                .select("vernacularName", "_months", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+                .select("vernacularName", "month", F.try_element_at("_months", F.col("month")).alias("_seen")))
+    visits = F.coalesce("_visits", F.lit(0))
+    recorded, total = (F.coalesce(F.col(f"_seen.{name}"), F.lit(0)) for name in ("recorded", "total"))
+    return calendar.join(dated.groupBy("month").agg(F.count(F.lit(1)).alias("_visits")), "month", "left").select(
+        "vernacularName", "month", visits.alias("visits"), recorded.alias("recorded"),
+        (recorded / F.col("_visits")).alias("frequency"), (total / F.col("_visits")).alias("meanCount"))

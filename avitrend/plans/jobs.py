@@ -24,6 +24,7 @@ from avitrend.operators import (
     conditions,
     coverage,
     limits,
+    places,
     publish,
     quality,
     revisions,
@@ -271,6 +272,30 @@ def area_year_site_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.area_year_site_label(c.area_survey, c.history)
 
 
+def site_history_from_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's sites over the years as visited, with the years in which the relocation rules differ."""
+    c = Census(spark, data_dir)
+    return places.site_history_from_visits(c.area_survey, c.history)
+
+
+def sites_pooled_by_position(spark: SparkSession, data_dir: str, max_distance: float = 500.0) -> DataFrame:
+    """Recorded sites grouped by place; ``max_distance`` is in metres."""
+    c = Census(spark, data_dir)
+    return places.sites_pooled_by_position(c.visits, c.aliases, max_distance)
+
+
+def rarefied_richness(spark: SparkSession, data_dir: str, effort: int = DEFAULT_PLANNED_VISITS) -> DataFrame:
+    """Common names to expect per area and year from ``effort`` visits."""
+    c = Census(spark, data_dir)
+    return coverage.rarefied_richness(c.area_survey, c.records, effort)
+
+
+def seasonal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Presence and mean count of each common name by month."""
+    c = Census(spark, data_dir)
+    return coverage.seasonal_calendar(c.area_survey, c.records)
+
+
 def taxon_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct recorded years per common name and area."""
     return coverage.taxon_year_coverage(Census(spark, data_dir).trend(False, with_lineage=False))

@@ -686,3 +686,59 @@ TAXON_GROWTH_RATE_SQL = _with(TREND_BASE + [VALUES, ("centred", """
   GROUP BY f.vernacularName, f.areas, f.n, f.slope, f.xx""")], """
   SELECT vernacularName, areas, n AS "values", exp(slope) AS growthFactor,
          exp(slope - error) AS lower, exp(slope + error) AS upper FROM errors""")
+
+SITE_HISTORY_FROM_VISITS_SQL = _with([EV, VISITS, ALIAS, AREA_V, RULES, AREA_YEARS, LABELS, ("visited", """
+  SELECT sampleAreaID, year, list_sort(list(DISTINCT verbatimSiteNames)) AS sites, count(*) AS visits
+  FROM area_v WHERE sampleAreaID IS NOT NULL AND year IS NOT NULL GROUP BY sampleAreaID, year"""), ("compared", """
+  SELECT v.*, list_sort(list_distinct(string_split(l.verbatimSiteNames, ';'))) <> v.sites AS differs,
+         (SELECT count(*) FROM rules r WHERE r.sampleAreaID = v.sampleAreaID AND r.fromYear <= v.year
+                                         AND coalesce(r.toYear, v.year) >= v.year) AS rules,
+         row_number() OVER (PARTITION BY v.sampleAreaID ORDER BY v.year)
+           - row_number() OVER (PARTITION BY v.sampleAreaID, v.sites ORDER BY v.year) AS run
+  FROM visited v JOIN labels l ON l.sampleAreaID = v.sampleAreaID AND l.year = v.year""")], """
+  SELECT sampleAreaID, min(year) AS fromYear, max(year) AS toYear, array_to_string(sites, ';') AS verbatimSiteNames,
+         CAST(sum(visits) AS BIGINT) AS visits,
+         coalesce(list(year ORDER BY year) FILTER (WHERE differs), []) AS differingYears,
+         coalesce(list(year ORDER BY year) FILTER (WHERE rules > 1), []) AS overlappingYears
+  FROM compared GROUP BY sampleAreaID, sites, run""")
+
+SITES_POOLED_BY_POSITION_SQL = _with([EV, VISITS, ALIAS, ("sites", """
+  SELECT v.locationID, count(*) AS visits, coalesce(max(a.sampleAreaID), v.locationID) AS sampleAreaID
+  FROM visits v LEFT JOIN alias a ON a.locationID = v.locationID
+  WHERE v.locationID IS NOT NULL GROUP BY v.locationID"""), ("places", """
+  SELECT DISTINCT locationID, radians(decimalLatitude) AS up, radians(decimalLongitude) AS around FROM visits
+  WHERE locationID IS NOT NULL AND abs(decimalLatitude) <= 90 AND abs(decimalLongitude) <= 180"""), ("links", """
+  SELECT DISTINCT p.locationID AS site, q.locationID AS other FROM places p JOIN places q
+    ON 2 * 6371000 * asin(least(1, sqrt(sin((p.up - q.up) / 2) ** 2
+                                        + cos(p.up) * cos(q.up) * sin((p.around - q.around) / 2) ** 2))) <= 500"""), ("reach", """
+  SELECT locationID AS site, locationID AS other FROM sites
+  UNION SELECT r.site, l.other FROM reach r JOIN links l ON l.site = r.other""")], """
+  SELECT s.locationID, s.visits, s.sampleAreaID,
+         first(o.locationID ORDER BY o.visits DESC, o.locationID) AS pooledSite, count(*) AS groupSites
+  FROM sites s JOIN reach r ON r.site = s.locationID JOIN sites o ON o.locationID = r.other
+  GROUP BY s.locationID, s.visits, s.sampleAreaID""").replace("WITH", "WITH RECURSIVE", 1)
+
+RAREFIED_RICHNESS_SQL = _with([EV, OC, VISITS, RECS, ALIAS, AREA_V, ("effort", """
+  SELECT sampleAreaID, year, count(*) AS visits FROM area_v GROUP BY sampleAreaID, year"""), ("recorded", """
+  SELECT s.sampleAreaID, s.year, r.vernacularName, count(DISTINCT s.eventID) AS n
+  FROM area_v s JOIN recs r ON r.eventID = s.eventID WHERE r.vernacularName IS NOT NULL GROUP BY ALL"""), ("chances", """
+  SELECT e.sampleAreaID, e.year, e.visits, r.vernacularName,
+         CASE WHEN r.n IS NULL THEN 0 WHEN e.visits - r.n < 24 THEN 1
+              ELSE 1 - list_product(list_transform(range(24), lambda i: (e.visits - r.n - i) / (e.visits - i))) END AS chance
+  FROM effort e LEFT JOIN recorded r ON r.sampleAreaID IS NOT DISTINCT FROM e.sampleAreaID
+                                    AND r.year IS NOT DISTINCT FROM e.year""")], """
+  SELECT sampleAreaID, year, visits, count(vernacularName) AS taxa,
+         CASE WHEN visits >= 24 THEN CAST(sum(chance) AS DOUBLE) END AS expectedTaxa
+  FROM chances GROUP BY sampleAreaID, year, visits""")
+
+SEASONAL_CALENDAR_SQL = _with([EV, OC, VISITS, RECS, ALIAS, AREA_V, ("months", """
+  SELECT CAST(m AS INTEGER) AS month, (SELECT count(*) FROM area_v v WHERE v.month = m) AS visits
+  FROM range(1, 13) t(m)"""), ("seen", """
+  SELECT r.vernacularName, s.month, count(DISTINCT s.eventID) AS recorded, coalesce(sum(r.individualCount), 0) AS total
+  FROM area_v s JOIN recs r ON r.eventID = s.eventID
+  WHERE r.vernacularName IS NOT NULL AND s.month BETWEEN 1 AND 12 GROUP BY r.vernacularName, s.month""")], """
+  SELECT n.vernacularName, m.month, m.visits, coalesce(s.recorded, 0) AS recorded,
+         coalesce(s.recorded, 0) / nullif(m.visits, 0) AS frequency,
+         CAST(coalesce(s.total, 0) AS DOUBLE) / nullif(m.visits, 0) AS meanCount
+  FROM (SELECT DISTINCT vernacularName FROM seen) n CROSS JOIN months m
+       LEFT JOIN seen s ON s.vernacularName = n.vernacularName AND s.month = m.month""")
