@@ -59,25 +59,33 @@ def _close_cells(positions: DataFrame, max_distance: float) -> DataFrame:
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
-    """The smallest member in reach of each node: ``node`` and ``root``.
+    """The group of each node: ``node`` and ``root``, a member that stands for all in reach.
 
-    ``links`` holds pairs (``node``, ``other``), each in one direction or both; a
-    node without partners is linked to itself.  Every round takes the smallest
-    root among the partners and then that root's own root, so long chains
-    shorten quickly.
+    ``links`` holds pairs (``node``, ``other``); a node without partners is linked
+    to itself.  Each round draws a new random order, merges every node into the
+    first of its partners and that one's own first partner, and goes on with the
+    links between what is left.  A constant share of nodes goes in each round,
+    however long the chains are.
     """
     both = materialize(links.select("node", "other").union(links.select("other", "node")).distinct(), "site-links")
-    roots = materialize(both.groupBy("node").agg(F.least("node", F.min("other")).alias("root")), "site-roots")
-    while True:
-        seen = both.join(roots.withColumnsRenamed({"node": "other", "root": "seen"}), "other")
-        nearest = (seen.groupBy("node").agg(F.min("seen").alias("seen")).join(roots, "node")
-                   .select("node", F.col("root").alias("before"), F.least("root", "seen").alias("next")))
-        jumped = nearest.join(roots.withColumnsRenamed({"node": "next", "root": "beyond"}), "next").select(
-            "node", "before", F.least("next", "beyond").alias("root"))
-        stored = materialize(jumped, "site-roots")
-        roots = stored.select("node", "root")
-        if stored.where("before != root").isEmpty():
-            return roots
+    groups = both.select("node", F.col("node").alias("root")).distinct()
+    open_links, turn = both.where("node != other"), 0
+    while not open_links.isEmpty():
+        def drawn(node: str, turn: int = turn) -> Column:
+            return F.struct(F.xxhash64(node, F.lit(turn)).alias("rank"), F.col(node).alias("node"))
+
+        first = materialize(open_links.groupBy("node").agg(F.least(F.min(drawn("other")), drawn("node")).alias("first"))
+                            .select("node", F.col("first.node").alias("first")), "site-merges")
+        merged = materialize(first.join(first.select(F.col("node").alias("first"), F.col("first").alias("root")), "first")
+                             .select("node", "root"), "site-merges")
+        groups = materialize(groups.withColumnRenamed("root", "old")
+                             .join(merged.withColumnRenamed("node", "old"), "old", "left")
+                             .select("node", F.coalesce("root", "old").alias("root")), "site-groups")
+        others = merged.select(F.col("node").alias("other"), F.col("root").alias("otherRoot"))
+        open_links = materialize(open_links.join(merged, "node").join(others, "other").where("root != otherRoot")
+                                 .select(F.col("root").alias("node"), F.col("otherRoot").alias("other")).distinct(), "site-links")
+        turn += 1
+    return groups
 
 
 def sites_pooled_by_position(visits: DataFrame, aliases: DataFrame, max_distance: float = 500.0) -> DataFrame:

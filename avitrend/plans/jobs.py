@@ -24,6 +24,7 @@ from avitrend.operators import (
     conditions,
     coverage,
     limits,
+    observers,
     places,
     publish,
     quality,
@@ -296,6 +297,12 @@ def seasonal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.seasonal_calendar(c.area_survey, c.records)
 
 
+def observer_name_variants(spark: SparkSession, data_dir: str, times_rarer: int = 10) -> DataFrame:
+    """Spellings of observer names with the accepted one of each person."""
+    c = Census(spark, data_dir)
+    return observers.observer_name_variants(c.visits, c.records, times_rarer)
+
+
 def taxon_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct recorded years per common name and area."""
     return coverage.taxon_year_coverage(Census(spark, data_dir).trend(False, with_lineage=False))

@@ -742,3 +742,20 @@ SEASONAL_CALENDAR_SQL = _with([EV, OC, VISITS, RECS, ALIAS, AREA_V, ("months", "
          CAST(coalesce(s.total, 0) AS DOUBLE) / nullif(m.visits, 0) AS meanCount
   FROM (SELECT DISTINCT vernacularName FROM seen) n CROSS JOIN months m
        LEFT JOIN seen s ON s.vernacularName = n.vernacularName AND s.month = m.month""")
+
+OBSERVER_NAME_VARIANTS_SQL = _with([EV, OC, VISITS, RECS, ("named", """
+  SELECT DISTINCT eventID, name, lower(regexp_replace(name, '[\\s\\p{Z}]+', '', 'g')) AS person
+  FROM (SELECT r.eventID, unnest(regexp_split_to_array(r.recordedBy, '[、,，;；]')) AS name
+        FROM recs r JOIN visits v ON v.eventID = r.eventID)"""), ("persons", """
+  SELECT person, count(DISTINCT eventID) AS seen FROM named WHERE person <> '' GROUP BY person"""), ("misspelt", """
+  SELECT p.person, q.person AS other, q.seen FROM persons p JOIN persons q
+    ON least(length(p.person), length(q.person)) >= 3 AND p.seen * 10 <= q.seen AND levenshtein(p.person, q.person) = 1
+  WHERE NOT EXISTS (SELECT 1 FROM named a JOIN named b ON a.eventID = b.eventID
+                    WHERE a.person = p.person AND b.person = q.person)"""), ("chosen", """
+  SELECT person, first(other ORDER BY seen DESC, other) AS other FROM misspelt
+  WHERE other NOT IN (SELECT person FROM misspelt) GROUP BY person"""), ("spelled", """
+  SELECT person, name, count(*) AS visits FROM named WHERE person <> '' GROUP BY person, name"""), ("usual", """
+  SELECT person, first(name ORDER BY visits DESC, name) AS name FROM spelled GROUP BY person""")], """
+  SELECT s.name, s.visits, u.name AS acceptedName,
+         CASE WHEN c.other IS NOT NULL THEN 'character' WHEN s.name <> u.name THEN 'spacing' ELSE 'none' END AS difference
+  FROM spelled s LEFT JOIN chosen c ON c.person = s.person JOIN usual u ON u.person = coalesce(c.other, s.person)""")
