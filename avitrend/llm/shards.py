@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from avitrend.llm.common import gapless_ranks
 from avitrend.session import materialize
 
-GROUP_SCHEMA = "text_key binary, part int, label int, bytes long"
+GROUP_SCHEMA = "text_key binary, part long, label int, bytes long"
+
+#: Groups differenced at one time, which bounds what a task holds.
+GROUPS_AT_ONCE = 200_000
 
 
 def difference(partials: list[list[tuple[int, int]]], ways: int) -> dict[int, int]:
@@ -58,26 +61,37 @@ def difference(partials: list[list[tuple[int, int]]], ways: int) -> dict[int, in
     return shard_of
 
 
-def _deal_part(ways: int):
+def _deal_parts(ways: int, at_once: int):
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            while batch.num_rows:
+                room = at_once - sum(b.num_rows for b in held)
+                held.append(batch.slice(0, room))
+                batch = batch.slice(held[-1].num_rows)
+                if held[-1].num_rows == room:
+                    yield pa.Table.from_batches(held)
+                    held = []
+        if held:
+            yield pa.Table.from_batches(held)
+
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, schema=pa.schema([("text_key", pa.binary()), ("bytes", pa.int64())]))
-        table = table.sort_by([("bytes", "descending"), ("text_key", "ascending")])
-        labels = difference([[(size, i)] for i, size in enumerate(table["bytes"].to_pylist())], ways)
-        part = TaskContext.get().partitionId()
-        for batch in (table.add_column(1, "part", pa.array(np.full(len(table), part, np.int32)))
-                      .add_column(2, "label", pa.array([labels[i] for i in range(len(table))], pa.int32()))
-                      .to_batches(max_chunksize=50_000)):
-            yield batch
+        first = TaskContext.get().partitionId() << 32
+        for part, table in enumerate(parts(batches), first):
+            labels = difference([[(size, i)] for i, size in enumerate(table["bytes"].to_pylist())], ways)
+            yield from (table.add_column(1, "part", pa.array(np.full(len(table), part, np.int64)))
+                        .add_column(2, "label", pa.array([labels[i] for i in range(len(table))], pa.int32()))
+                        .to_batches(max_chunksize=50_000))
     return deal
 
 
-def balanced_shards(documents: DataFrame, ways: int = 16) -> DataFrame:
+def balanced_shards(documents: DataFrame, ways: int = 16, groups_at_once: int = GROUPS_AT_ONCE) -> DataFrame:
     """Put every document into one of ``ways`` shards of nearly equal bytes.
 
     Equal texts form one group and stay together.  A document weighs its
-    UTF-8 bytes plus one; a null text counts as an empty one.  Each task
-    differences the groups it holds; only the ``ways`` totals of each task
-    reach the driver, which differences those in turn.
+    UTF-8 bytes plus one; a null text counts as an empty one.  Tasks
+    difference ``groups_at_once`` groups at a time; only the ``ways`` totals of
+    each such part reach the driver, which differences those in turn.
 
     Returns doc_id, size, text_crc32, shard and slot (from 0 without gaps in
     each shard).  Every row is placed, repeated doc_ids and null doc_ids too.
@@ -87,8 +101,8 @@ def balanced_shards(documents: DataFrame, ways: int = 16) -> DataFrame:
     sized = materialize(documents.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"), F.unhex(F.sha2(text, 256)).alias("text_key")), "shard-sizes")
-    groups = materialize(sized.groupBy("text_key").agg(F.sum("size").alias("bytes"))
-                         .mapInArrow(_deal_part(ways), GROUP_SCHEMA), "shard-groups")
+    groups = materialize(sized.groupBy("text_key").agg(F.sum("size").alias("bytes")).sortWithinPartitions("text_key")
+                         .mapInArrow(_deal_parts(ways, groups_at_once), GROUP_SCHEMA), "shard-groups")
     totals = groups.groupBy("part", "label").agg(F.sum("bytes").alias("bytes")).collect()
     partials: dict[int, list[tuple[int, int]]] = {}
     for row in sorted(totals):
@@ -96,7 +110,7 @@ def balanced_shards(documents: DataFrame, ways: int = 16) -> DataFrame:
     shard_of = difference(list(partials.values()), ways)
     spark = documents.sparkSession
     places = spark.createDataFrame([(item // ways, item % ways, shard) for item, shard in shard_of.items()],
-                                   "part int, label int, shard int")
+                                   "part long, label int, shard int")
     dealt = groups.join(F.broadcast(places), ["part", "label"]).select("text_key", "shard")
     placed = materialize(sized.join(dealt, "text_key").drop("text_key"), "shard-places")
     return gapless_ranks(placed, ["shard"], ["doc_id", "text_crc32"], "slot")
