@@ -4,8 +4,9 @@ Every occurrence of a common word (an anchor) yields one signature: the
 anchor and the next content words after it.  Boilerplate rarely has such
 running prose, so the set of signatures describes what a text says.  Two
 sets of very different size cannot be alike, so each set has a length
-partition, and near sets are at most one partition apart.  The likeness of
-given pairs is always worked out in full.
+partition, and near sets are at most one partition apart.  A search for near
+sets looks in these partitions only; the likeness of given pairs is always
+worked out in full.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from avitrend.llm.common import shuffle_partitions, text_slices
+from avitrend.session import materialize
 
 #: Frequent function words of English, German, French and Spanish.
 ANCHORS = frozenset("""
@@ -144,3 +146,60 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
             .repartition(count, "part").sortWithinPartitions("part", "ahead", F.desc("place"), "text")
             .select("part", F.col("ahead").cast("boolean").alias("ahead"), "doc_id", "text")
             .mapInArrow(_compare, PAIR_SCHEMA))
+
+
+def _classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        found = [signatures(text or "") for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([xxhash.xxh128_hexdigest(marks.tobytes()) for marks in found], pa.string()),
+             pa.array([marks.view(np.int32) for marks in found], pa.list_(pa.int32()))], ["doc_id", "class_id", "marks"])
+
+
+def signature_classes(documents: DataFrame) -> DataFrame:
+    """The signatures (``marks``) of each document and the class of documents that have the same.
+
+    Every row is kept, with null or repeated doc_ids too.  Null texts and those
+    without content words form one class.
+    """
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_classes, "doc_id long, class_id string, marks array<int>")
+
+
+def _near_likeness(near: float):
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            likeness = [pruned_jaccard(np.array(left, np.int32), np.array(right, np.int32), near)
+                        for left, right in zip(batch.column("marks").to_pylist(), batch.column("otherMarks").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("left"), batch.column("right"), pa.array(likeness, pa.float64())],
+                                             ["left", "right", "likeness"])
+    return compare
+
+
+def near_pairs(documents: DataFrame, near: float = NEAR) -> DataFrame:
+    """All pairs of signature classes with a likeness of ``near`` or more: left, right and likeness.
+
+    :func:`signature_classes` tells which documents belong to a class, so copies
+    are compared once.  An empty table gives no pairs.
+
+    Two near sets share one of their rarest signatures, as many as a near set may
+    lack and one more.  Sets meet at these in their own length partition and the
+    next, which spares the common signatures nearly all comparisons.
+    """
+    sets = materialize(signature_classes(documents).groupBy("class_id").agg(F.first("marks").alias("marks")), "signature-sets")
+    spots = sets.select("class_id", F.size("marks").alias("size"), F.explode("marks").alias("mark"))
+    rare_first = F.sort_array(F.collect_list(F.struct("seen", "mark")))
+    spare = (F.col("size") - F.ceil(F.col("size") * near - 1e-9) + 1).cast("int")
+    posted = materialize(
+        spots.join(spots.groupBy("mark").agg(F.count(F.lit(1)).alias("seen")), "mark").groupBy("class_id", "size")
+        .agg(rare_first.alias("spots"))
+        .select("class_id", "size", F.floor(F.log("size") / -math.log(near) + 1e-9).alias("part"),
+                F.explode(F.slice("spots.mark", F.lit(1), spare)).alias("mark")), "rare-signatures")
+    smaller = posted.select(F.col("class_id").alias("left"), F.col("size").alias("leftSize"), "mark",
+                            F.explode(F.array("part", F.col("part") + 1)).alias("part"))
+    in_order = (F.col("leftSize") < F.col("size")) | ((F.col("leftSize") == F.col("size")) & (F.col("left") < F.col("class_id")))
+    pairs = (smaller.join(posted, ["part", "mark"]).where(in_order & (F.col("leftSize") >= F.col("size") * near - 1e-9))
+             .select("left", F.col("class_id").alias("right")).distinct())
+    return (pairs.join(sets.withColumnRenamed("class_id", "left"), "left")
+            .join(sets.withColumnsRenamed({"class_id": "right", "marks": "otherMarks"}), "right")
+            .select("left", "right", "marks", "otherMarks")
+            .mapInArrow(_near_likeness(near), "left string, right string, likeness double").where("likeness > 0"))

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from avitrend.llm import mixing, packing, quality, repeats, shards, simhash, spotsigs, suffixes, token_counts, toxicity, warc
@@ -155,6 +156,27 @@ def test_archive_round_trip(spark, tmp_path):
                 assert b"".join(part for _, part in parts) == data and all(len(part) <= 64 for _, part in parts)
 
 
+def test_near_pairs_equal_those_of_all_pairs(spark, documents, texts):
+    """No pair of different signature sets is lost, whatever their lengths."""
+    base = [prose(900 + i, 60 + 50 * i).split() for i in range(4)]
+    edited = [" ".join(words[:len(words) - cut]) for words in base for cut in range(0, 40, 4)]
+    docs = documents.select("doc_id", "text").union(spark.createDataFrame(
+        [(1000 + i, text) for i, text in enumerate(edited)] + [(None, edited[0]), (1000, edited[-1])], "doc_id long, text string"))
+    members = spotsigs.signature_classes(docs).collect()
+    assert len(members) == len(texts) + len(edited) + 2
+    sets = {r.class_id: frozenset(r.marks) for r in members}
+    assert len(set(sets.values())) == len(sets)
+    for near in (0.8, 0.5):
+        expected = {}
+        for left in sets:
+            for right in sets:
+                either = sets[left] | sets[right]
+                if left < right and either and len(sets[left] & sets[right]) / len(either) >= near:
+                    expected[left, right] = len(sets[left] & sets[right]) / len(either)
+        found = [((min(r.left, r.right), max(r.left, r.right)), r.likeness) for r in spotsigs.near_pairs(docs, near).collect()]
+        assert len(expected) > 10 and len(found) == len(expected) and dict(found) == expected
+
+
 def test_balanced_shards(documents, texts):
     rows = shards.balanced_shards(documents, 4).collect()
     assert len(rows) == len(texts)
@@ -170,6 +192,15 @@ def test_balanced_shards(documents, texts):
         assert sorted(r.slot for r in rows if r.shard == shard) == list(range(sum(r.shard == shard for r in rows)))
 
 
+@pytest.mark.parametrize("at_once", [37, 200_000])
+def test_shards_hold_nearly_equal_bytes(spark, at_once):
+    """Also when tasks difference few groups at a time."""
+    docs = spark.range(4_000, numPartitions=3).select(
+        F.col("id").alias("doc_id"), F.expr("repeat(chr(65 + id % 50), int(pmod(xxhash64(id), 3000)))").alias("text"))
+    totals = [r.bytes for r in shards.balanced_shards(docs, 16, at_once).groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    assert len(totals) == 16 and max(totals) - min(totals) <= 0.001 * sum(totals) / 16
+
+
 def test_differencing_balances_sizes():
     draw = np.random.default_rng(4)
     sizes = draw.integers(1, 10_000, 3_000).tolist()
