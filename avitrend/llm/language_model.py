@@ -42,10 +42,12 @@ KINDS = ((WORD_FEATURES, "word before"), (CLASSES ** 2, "two classes before"),
 FEATURES = sum(size for size, _ in KINDS)
 #: Occurrences that a feature needs for half of its own weight.
 SMOOTHING = 60.0
-#: The later steps: each takes another one of so many parts of the training texts.
-ROUNDS, PARTS = 3, 24
+#: The later steps: each takes another one of so many parts of the training texts, and together they take all.
+STEPS = 3
 RATE = 0.05
 BATCH_WORDS = 4096
+#: Words scored at one time, few enough for the weights to stay in a processor's cache.
+SCORED_WORDS = 1024
 #: All tasks hold the counts of words that are at least one in so many tokens, so of no more words than that.
 FREQUENT_WORDS = 2_000_000
 #: Distinct words that a task counts before it passes them on.
@@ -164,11 +166,10 @@ def _chances(model: LanguageModel, features: np.ndarray, gathered: list[np.ndarr
     """The chance of every class for each token; ``gathered`` receives the weights of each kind."""
     logits = np.repeat(model.bias[None], features.shape[1], axis=0)
     for trust, feature in zip(model.trust, features):
-        weights = model.weights[feature]
+        weights = model.weights.take(feature, axis=0)
         if gathered is not None:
-            gathered.append(weights.copy())
-        weights *= trust
-        logits += weights
+            gathered.append(weights)
+        logits += weights * trust
     logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
     logits /= logits.sum(axis=1, keepdims=True)
@@ -187,7 +188,7 @@ def _follow_gradient(model: LanguageModel):
                 actual = tokens.classes[at:at + BATCH_WORDS]
                 error = -_chances(own, features[:, at:at + BATCH_WORDS], gathered)
                 error[np.arange(len(actual)), actual] += 1
-                own.trust[:] += RATE * len(actual) / BATCH_WORDS * np.array([(error * w).sum() for w in gathered]) / len(actual)
+                own.trust[:] += RATE * len(actual) / BATCH_WORDS * np.array([np.einsum("ij,ij->", error, w) for w in gathered]) / len(actual)
                 seen += len(actual)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([own.trust.astype(float).tolist()]), pa.array([seen])], ["trust", "seen"])
@@ -236,8 +237,8 @@ def train(texts: DataFrame) -> LanguageModel:
     weights = np.log((met + SMOOTHING * prior) / ((uses + SMOOTHING) * prior)).astype(np.float32)
     model = LanguageModel(counts, totals.tokens, totals.words, frequent, frequent_counts, np.log(prior).astype(np.float32),
                           weights, np.full(len(KINDS), 0.4, np.float32), sums + words + 1)
-    part = F.pmod(F.xxhash64("text"), F.lit(PARTS))
-    for step in range(ROUNDS):
+    part = F.pmod(F.xxhash64("text"), F.lit(STEPS))
+    for step in range(STEPS):
         moved = texts.where(part == step).mapInArrow(_follow_gradient(_for_tasks(model, SINGLE_WORDS)), "trust array<double>, seen long")
         total = moved.select(F.posexplode("trust").alias("kind", "trust"), "seen").groupBy("kind").agg(
             (F.sum(F.col("trust") * F.col("seen")) / F.sum("seen")).alias("trust")).collect()
@@ -260,9 +261,9 @@ def _score_texts(model: LanguageModel):
         for batch in text_slices(batches):
             tokens = _Tokens(batch.column("text"), model.frequent)
             features, chance = tokens.features(), np.empty(len(tokens.code))
-            for at in range(0, len(tokens.code), BATCH_WORDS):
-                found = _chances(model, features[:, at:at + BATCH_WORDS])
-                chance[at:at + BATCH_WORDS] = found[np.arange(len(found)), tokens.classes[at:at + BATCH_WORDS]]
+            for at in range(0, len(tokens.code), SCORED_WORDS):
+                found = _chances(model, features[:, at:at + SCORED_WORDS])
+                chance[at:at + SCORED_WORDS] = found[np.arange(len(found)), tokens.classes[at:at + SCORED_WORDS]]
             place = pc.fill_null(pc.index_in(tokens.words, value_set=model.frequent), -1).to_numpy(zero_copy_only=False)
             count = np.where(place >= 0, model.frequent_counts[place], 0)[tokens.code]
             rare = (place < 0)[tokens.code]

@@ -65,6 +65,14 @@ def test_chances_of_all_words_add_up_to_one(spark):
     assert len(unknown) == 32 and 0.95 < total + end < 1.00001
 
 
+def test_every_text_counts_towards_the_trust(spark):
+    """Whatever the only text is, it moves the trust from where it began."""
+    for i in range(4):
+        docs = spark.createDataFrame([(i, prose(i, 90))], "doc_id long, text string")
+        trust = language_model.train(docs).trust.tolist()
+        assert max(abs(kind - 0.4) for kind in trust) > 1e-6
+
+
 def test_odd_rows_and_empty_tables(spark, odd_rows, empty):
     model = language_model.train(odd_rows)
     assert language_model.score(odd_rows, model).count() == odd_rows.count()
