@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
+from avitrend.operators import revisions
 from avitrend.plans import jobs
+from tests import golden
 
 
 def _plan(df) -> str:
@@ -49,3 +51,11 @@ def test_trend_shuffles(spark, small_dir):
     assert _exchanges(plan, *group) == 1
     assert _exchanges(plan, *group, "_groupingexpression") == 1
     assert plan.count("Exchange hashpartitioning") == 6
+
+
+def test_versions_are_dealt_out_before_they_are_sorted(spark):
+    """No task sorts all records that it read, however large the files are."""
+    latest = revisions.occurrence_latest_revision(golden.occurrences(spark))
+    steps = _plan(latest)
+    assert steps.count("Exchange") == 1 and "Sort" in steps
+    assert "Sort" not in steps.rpartition("Exchange")[2]
