@@ -130,3 +130,18 @@ def test_a_batch_writes_only_the_buckets_it_touches(spark, tmp_path):
     # The same rows again, as after a lost marker, change nothing.
     refresh(records, "c")
     assert Counter(spark_rows(trend_refresh.current_trend(spark, state))) == Counter(spark_rows(batch))
+
+
+def test_merge_tells_what_a_record_was_before(spark):
+    """One shuffle merges the records, deals them over buckets and finds what they replace."""
+    columns = trend_refresh.RECORD_COLUMNS
+    records = _revised_records(spark)
+    current = revisions.merge_revisions(None, records.where("lineNumber < 15"), "occurrenceID", columns, "revisions").localCheckpoint()
+    merged = revisions.merge_revisions(current, records.where("lineNumber >= 15"), "occurrenceID", columns, "revisions",
+                                       F.pmod(F.hash("occurrenceID"), F.lit(4)))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    now = F.struct(*(c for c in columns if c != "occurrenceID"))
+    changed = {r.occurrenceID: r for r in merged.where(~now.eqNullSafe(F.col("previous"))).collect()}
+    assert set(changed) == {"o05", "o13"} and merged.count() == current.count()
+    old = {r.occurrenceID: r.individualCount for r in current.collect()}
+    assert all(r.previous.individualCount == old[key] for key, r in changed.items())
