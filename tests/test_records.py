@@ -6,13 +6,14 @@ import datetime as dt
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from avitrend.operators import publish
 from avitrend.plans import jobs, publication
 from avitrend.plans.census import Census
 from avitrend.sources.delimited import read_delimited_export, write_delimited
-from avitrend.sources.records import quote_state, read_fields
+from avitrend.sources.records import _Lines, quote_state, read_fields
 from avitrend.sources.tables import EVENT_COLUMNS, OCCURRENCE_COLUMNS, ddl
 from tests.oracle import spark_rows
 
@@ -102,3 +103,18 @@ def test_panel_keeps_odd_names(spark, odd_names):
     panel = spark_rows(publication.panel_export(spark, odd_names))
     assert {row[2] for row in panel} == {"007", "", "12"}
     assert sorted(panel, key=str) == sorted(spark_rows(jobs.trend_panel(spark, odd_names)), key=str)
+
+
+def test_lines_begin_inside_fields_where_reading_one_by_one_says_so():
+    """Made-up lines; most have no quote and are never looked at alone."""
+    chance = random.Random(5)
+    after = quote_state("\t")
+    for begins in (False, True):
+        lines = ["".join(chance.choices(['"', "\t", "a", '""', "\r"], [1, 2, 8, 1, 1], k=chance.randrange(6))) for _ in range(500)]
+        expected = [begins]
+        for line in lines:
+            expected.append(after(line, expected[-1]))
+        found = _Lines(pa.array(lines))
+        assert found.inside(begins, after).tolist() == expected
+        assert found.filled.tolist() == [bool(line.rstrip("\r")) for line in lines]
+        assert len(found.quoted) == sum('"' in line for line in lines) < len(lines)
