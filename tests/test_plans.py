@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 
-from avitrend.operators import revisions
-from avitrend.plans import jobs
+from avitrend.operators import publish, revisions
+from avitrend.plans import jobs, publication
+from avitrend.plans.census import Census
+from avitrend.session import materialize
 from tests import golden
 
 
@@ -53,6 +55,33 @@ def test_trend_shuffles(spark, small_dir):
     assert plan.count("Exchange hashpartitioning") == 6
 
 
+def test_visits_are_not_dealt_out_by_site(spark, small_dir):
+    """A few site codes would leave most of the visits to a few tasks."""
+    c = Census(spark, small_dir)
+    c.visits = materialize(c.visits, "current-visits")
+    # The visits are too large to broadcast, as at full size.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        plan = _plan(publish.site_table(c.area_survey, c.visits))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_publication_joins_records_to_visits_once(spark, small_dir, monkeypatch):
+    """Trend and bridge read records that are stored with their visits."""
+    plans = {}
+    for name in ("_parquet_writer", "_text_writer"):
+        def noted(df, *args, write=getattr(publication, name)):
+            plans[tuple(df.columns)] = _plan(df)
+            return write(df, *args)
+        monkeypatch.setattr(publication, name, noted)
+    publication.census_publication(spark, small_dir)
+    assert "Exchange hashpartitioning" not in plans[tuple(publish.BRIDGE_COLUMNS)]
+    trend = next(plan for columns, plan in plans.items() if "rawEventID" in columns)
+    assert "Exchange hashpartitioning(eventID#" in trend and not re.search(r"Exchange hashpartitioning\(eventID#\d+, \d+\)", trend)
+
+
 def test_versions_are_dealt_out_before_they_are_sorted(spark):
     """No task sorts all records that it read, however large the files are."""
     latest = revisions.occurrence_latest_revision(golden.occurrences(spark))

@@ -111,6 +111,21 @@ def test_hot_visit_bridge_keeps_every_record_and_empty_visits(spark):
     assert got == expected
 
 
+def test_linked_records_give_the_same_trend_and_bridge(spark):
+    visits = survey.area_visits(revisions.current_visits(_events(spark)), _aliases(spark))
+    records = revisions.current_records(_occurrences(spark))
+    # Made-up rules: two overlap in 2010, one is open-ended and one does not apply.
+    rules = spark.createDataFrame(
+        [(1, "J1", 2000, 2012, "old"), (2, "J1", 2010, None, "new"), (3, "M7", 2012, None, "later")],
+        "ruleOrder int, sampleAreaID string, fromYear int, toYear int, verbatimSiteNames string")
+    linked = trend.linked_records(visits, records)
+    empty = visits.where("eventID = 'V3'")
+    got = spark_rows(trend.linked_trend(linked, empty, rules, "p"))
+    assert Counter(got) == Counter(spark_rows(trend.trend_table(visits, records, rules, "p")))
+    assert {(row[1], row[-1]) for row in got} == {("J1", "new"), ("B4", "B4"), ("M7", "M7")}
+    assert Counter(spark_rows(publish.linked_bridge(linked, empty))) == Counter(spark_rows(publish.bridge_table(visits, records)))
+
+
 def test_observer_effort_equals_brute_force(spark):
     from avitrend.operators import coverage
     # Made-up visits: repeated and empty names, a missing list, an unparsed
